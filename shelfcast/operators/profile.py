@@ -68,22 +68,22 @@ def histogram(spark: SparkSession, df: DataFrame, col: str = "quantity", bins: i
     Every bin is listed, empty ones with count 0, by a left join from the literal range
     of bin numbers.  A constant column gives one bin.
     """
-    stats = df.agg(F.min(col).alias("m"), F.max(col).alias("M"))
-    width = (F.col("M") - F.col("m")) / F.lit(bins)
-    nbins = F.when(F.col("M") > F.col("m"), F.lit(bins)).otherwise(F.lit(1))
+    stats = df.agg(F.min(col).alias("_min"), F.max(col).alias("_max"))
+    width = (F.col("_max") - F.col("_min")) / F.lit(bins)
+    nbins = F.when(F.col("_max") > F.col("_min"), F.lit(bins)).otherwise(F.lit(1))
     binned = (df.select(col).crossJoin(F.broadcast(stats))
-              .select(F.when(F.col("M") > F.col("m"),
-                             F.least(F.floor((F.col(col) - F.col("m")) / width), F.lit(bins - 1)))
+              .select(F.when(F.col("_max") > F.col("_min"),
+                             F.least(F.floor((F.col(col) - F.col("_min")) / width), F.lit(bins - 1)))
                       .otherwise(F.lit(0)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     frame = (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-             .crossJoin(F.broadcast(stats.where(F.col("m").isNotNull())))
+             .crossJoin(F.broadcast(stats.where(F.col("_min").isNotNull())))
              .where(F.col("bin") < nbins))
     return (frame.join(binned, "bin", "left")
             .select("bin",
-                    (F.col("m") + F.col("bin") * width).alias("lo"),
-                    F.when(F.col("M") > F.col("m"), F.col("m") + (F.col("bin") + 1) * width)
-                    .otherwise(F.col("M")).alias("hi"),
+                    (F.col("_min") + F.col("bin") * width).alias("lo"),
+                    F.when(F.col("_max") > F.col("_min"), F.col("_min") + (F.col("bin") + 1) * width)
+                    .otherwise(F.col("_max")).alias("hi"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 

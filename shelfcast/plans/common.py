@@ -1,4 +1,4 @@
-"""Loading helpers shared by the jobs, and the SQL fragments their reference queries share."""
+"""Loading helpers shared by the jobs, and the DuckDB SQL fragments their checks share."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from shelfcast.operators.enrich import first_catalog_rows
 from shelfcast.operators.lines import read_lines
 from shelfcast.sources.tables import read_table
 
-# Reference SQL over views named after the tables: every line once, both channels.
+# DuckDB SQL over views named after the tables: every line once, both channels.
 LINES_SQL = """lines AS (
   SELECT DISTINCT 'offline' AS channel, row_idx, date, item_id, store_id, quantity, price_base, sum_total
   FROM store_sales

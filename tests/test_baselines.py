@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_duckdb_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clip_lower
@@ -114,24 +114,30 @@ SELECT store_id, item_id, avg(quantity) AS monthly_avg FROM lines
 WHERE date BETWEEN DATE '2024-06-01' AND DATE '2025-03-31' GROUP BY 1, 2"""
 
 
-def month_profile_levels(sales_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (series, month of year) mean quantity, and per series the unweighted mean of its
-    monthly means."""
+def month_profile_levels(sales_lines: DataFrame) -> DataFrame:
+    """One row per series: its mean quantity per month of year (a map of at most twelve
+    entries) and the unweighted mean of those monthly means."""
     per_month = (sales_lines.groupBy(*SERIES_KEY, F.month("date").alias("month"))
                  .agg(F.avg("quantity").alias("m_mean")))
-    overall = per_month.groupBy(*SERIES_KEY).agg(F.avg("m_mean").alias("o_mean"))
-    return per_month, overall
+    return per_month.groupBy(*SERIES_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "m_mean"))).alias("by_month"),
+        F.avg("m_mean").alias("o_mean"))
+
+
+def profile_value(month: Column) -> Column:
+    """The same-month mean when the series has that month, else its overall value."""
+    return F.coalesce(F.try_element_at(F.col("by_month"), month), F.col("o_mean"))
 
 
 def forecast_month_profile_rows(sales_lines: DataFrame, grid: DataFrame,
                                 keep=("row_id",)) -> DataFrame:
     """Grid rows forecast from the series' same-month mean, else the mean of its monthly
-    means, floored at 0; null for a series without lines.  ``grid`` has a parsed ``date``."""
-    per_month, overall = month_profile_levels(sales_lines)
-    g = grid.withColumn("month", F.month("date"))
-    joined = (g.join(per_month, [*SERIES_KEY, "month"], "left")
-              .join(overall, SERIES_KEY, "left"))
-    return joined.select(*keep, clip_lower(F.coalesce("m_mean", "o_mean"), 0.0).alias("quantity"))
+    means, floored at 0; null for a series without lines.  ``grid`` has a parsed ``date``.
+
+    The grid is joined once, on the series key, to a per-series profile row.
+    """
+    joined = grid.join(month_profile_levels(sales_lines), SERIES_KEY, "left")
+    return joined.select(*keep, clip_lower(profile_value(F.month("date")), 0.0).alias("quantity"))
 
 
 def forecast_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,12 +239,10 @@ SELECT row_id, item_id, store_id, date, year(date)::INT AS year, month(date)::IN
 
 def _profile_forecast(history: DataFrame, target: DataFrame) -> DataFrame:
     """Month-profile value for target rows (with ``date``), 0 for series without history."""
-    per_month, overall = month_profile_levels(history)
-    t = target.withColumn("month", F.month("date"))
-    return (t.join(per_month, [*SERIES_KEY, "month"], "left").join(overall, SERIES_KEY, "left")
-            .withColumn("prediction", F.coalesce(clip_lower(F.coalesce("m_mean", "o_mean"), 0.0),
-                                                 F.lit(0.0)))
-            .drop("month", "m_mean", "o_mean"))
+    joined = target.join(month_profile_levels(history), SERIES_KEY, "left")
+    return (joined.withColumn("prediction", F.coalesce(clip_lower(profile_value(F.month("date")), 0.0),
+                                                       F.lit(0.0)))
+            .drop("by_month", "o_mean"))
 
 
 def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

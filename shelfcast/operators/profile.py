@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.dates import day_of_week
-from shelfcast.operators.cleaning import percentile_bounds
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -113,44 +112,58 @@ CORRELATION_VARIABLES = ["quantity", "price_base", "sum_total", "year", "month",
 
 
 def correlation_matrix(lines: DataFrame, cols=None, trim=(0.01, 0.99)) -> DataFrame:
-    """Pairwise Pearson correlations on all lines and on quantity-trimmed lines.
-
-    One aggregate pass computes, for every unordered pair, the covariance and deviations
-    over rows where both values are present; a constant column or fewer than two rows
-    gives null.  The trim bounds come from one earlier cut-point pass.
+    """Pairwise Pearson correlations on all lines and on quantity-trimmed lines, each pair
+    over the rows where both values are present; null for a constant column or fewer than
+    two rows.
+
+    One pass computes moment sums (count, sums, cross products) grouped by which variables
+    are null and whether the line is kept by the trim: at most 2^(nullable + 1) groups of a
+    few dozen sums, small enough for whole-stage codegen.  Values are shifted by their means
+    first so the sums stay numerically stable.  Each pair then combines the groups where
+    both of its variables are present.  The trim bounds and the means come from one earlier
+    aggregate.
     """
     cols = cols or CORRELATION_VARIABLES
+    spark = lines.sparkSession
     d = F.col("date")
     df = lines.withColumns({"year": F.year(d).cast("double"), "month": F.month(d).cast("double"),
                             "day": F.dayofmonth(d).cast("double"),
                             "day_of_week": day_of_week(d).cast("double")})
-    bounds = F.broadcast(percentile_bounds(lines, "quantity", trim[0], trim[1]))
-    df = df.crossJoin(bounds).withColumn(
-        "_kept", F.col("quantity").between(F.col("lo"), F.col("hi")))
-    aggs, pairs = [], []
-    for trimmed in (False, True):
-        for i, a in enumerate(cols):
-            for b in cols[i:]:
-                mask = F.col(a).isNotNull() & F.col(b).isNotNull()
-                if trimmed:
-                    mask = mask & F.col("_kept")
-                xa, xb = F.when(mask, F.col(a)), F.when(mask, F.col(b))
-                key = f"{int(trimmed)}_{a}_{b}"
-                aggs.append(F.try_divide(F.covar_samp(xa, xb),
-                                         F.stddev_samp(xa) * F.stddev_samp(xb)).alias(key))
-                pairs.append((trimmed, a, b, key))
-    entries = []
-    for trimmed, a, b, key in pairs:
-        entries.append(F.struct(F.lit(trimmed).alias("trimmed"), F.lit(a).alias("col_a"),
-                                F.lit(b).alias("col_b"), F.col(key).alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(trimmed).alias("trimmed"), F.lit(b).alias("col_a"),
-                                    F.lit(a).alias("col_b"), F.col(key).alias("corr")))
-    out = df.agg(*aggs).select(F.inline(F.array(*entries)))
-    # Rounding noise can push |r| a hair above 1; clamp into the valid range (least and
-    # greatest skip nulls, so a null is kept explicitly).
-    r = F.col("corr")
-    return out.withColumn("corr", F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    first = df.agg(F.percentile("quantity", [trim[0], trim[1]]).alias("_cuts"),
+                   *[F.avg(c).alias(f"_mu_{c}") for c in cols]).first()
+    lo, hi = (first["_cuts"] or [None, None])[:2]
+    shift = {c: first[f"_mu_{c}"] or 0.0 for c in cols}
+    x = {c: F.col(c).cast("double") - F.lit(shift[c]) for c in cols}
+    keys = [F.col(c).isNull().alias(f"_null_{c}") for c in cols] + [
+        F.col("quantity").between(F.lit(lo), F.lit(hi)).alias("_kept")]
+    sums = [F.count(F.lit(1)).alias("n")] + [F.sum(x[c]).alias(f"s_{c}") for c in cols]
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            sums.append(F.sum(x[a] * x[b]).alias(f"p_{a}_{b}"))
+    groups = df.groupBy(*keys).agg(*sums).collect()
+
+    def corr_of(a, b, trimmed):
+        rows = [g for g in groups if not g[f"_null_{a}"] and not g[f"_null_{b}"]
+                and (not trimmed or g["_kept"])]
+        n = sum(g["n"] for g in rows)
+        if n < 2:
+            return None
+        sa, sb = sum(g[f"s_{a}"] for g in rows), sum(g[f"s_{b}"] for g in rows)
+        key = lambda u, v: f"p_{u}_{v}" if cols.index(u) <= cols.index(v) else f"p_{v}_{u}"
+        sab = sum(g[key(a, b)] for g in rows)
+        saa, sbb = sum(g[key(a, a)] for g in rows), sum(g[key(b, b)] for g in rows)
+        cov, va, vb = sab - sa * sb / n, saa - sa * sa / n, sbb - sb * sb / n
+        if va <= 0 or vb <= 0:
+            return None
+        return max(-1.0, min(1.0, cov / (va * vb) ** 0.5))
+
+    out = [(trimmed, a, b, corr_of(a, b, trimmed)) for trimmed in (False, True)
+           for a in cols for b in cols]
+    schema = T.StructType([T.StructField("trimmed", T.BooleanType()),
+                           T.StructField("col_a", T.StringType()),
+                           T.StructField("col_b", T.StringType()),
+                           T.StructField("corr", T.DoubleType())])
+    return spark.createDataFrame(out, schema)
 
 
 def value_range(df: DataFrame) -> DataFrame:

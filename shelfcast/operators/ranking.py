@@ -17,7 +17,7 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFram
     are checkpointed so both passes see the same assignment.
     """
     order_cols = list(order_cols)
-    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parted = (df.repartitionByRange(n_parts, *order_cols)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -45,18 +45,23 @@ def top_items(lines: DataFrame, k: int | None = None) -> DataFrame:
 def top_categories(enriched: DataFrame, dims, k: int = 5) -> DataFrame:
     """Top ``k`` values by mean quantity for each dimension, ties by value; nulls skipped.
 
-    ``enriched`` holds partial sums ``q`` and line counts ``n``, so each dimension is a
-    grouping set over pre-aggregated rows; the ranking window is partitioned by dimension
-    and sees one row per distinct value.
+    ``enriched`` holds partial sums ``q`` and line counts ``n``; all dimensions are grouping
+    sets of one aggregate over those pre-aggregated rows, and the ranking window is
+    partitioned by dimension, seeing one row per distinct value.
     """
-    parts = []
-    for d in dims:
-        parts.append(enriched.where(F.col(d).isNotNull())
-                     .groupBy(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
-                     .agg((F.sum("q") / F.sum("n")).alias("mean_quantity")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    dims = list(dims)
+    grouped = (enriched.groupingSets([[d] for d in dims], *dims)
+               .agg((F.sum("q") / F.sum("n")).alias("mean_quantity"), F.grouping_id().alias("_gid")))
+    width = len(dims)
+    dimension, value = None, None
+    for pos, d in enumerate(dims):
+        gid = (1 << width) - 1 - (1 << (width - 1 - pos))
+        dimension = (F.when(F.col("_gid") == gid, F.lit(d)) if dimension is None
+                     else dimension.when(F.col("_gid") == gid, F.lit(d)))
+        value = (F.when(F.col("_gid") == gid, F.col(d).cast("string")) if value is None
+                 else value.when(F.col("_gid") == gid, F.col(d).cast("string")))
+    out = grouped.select(dimension.alias("dimension"), value.alias("value"), "mean_quantity") \
+        .where(F.col("value").isNotNull())
     w = Window.partitionBy("dimension").orderBy(F.col("mean_quantity").desc(), F.col("value").asc())
     return (out.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("dimension", "rank", "value", "mean_quantity"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpoint_root
 
 
 def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFrame:
@@ -17,6 +18,7 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFram
     are checkpointed so both passes see the same assignment.
     """
     order_cols = list(order_cols)
+    checkpoint_root(df.sparkSession)
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parted = (df.repartitionByRange(n_parts, *order_cols)
               .withColumn("_part", F.spark_partition_id())

@@ -1,9 +1,12 @@
 """Sales lines from the till and online sources.
 
 A line is one row of a source; rows sharing the source and ``row_idx`` are repeated
-deliveries of the same line and count once.  De-duplication is an aggregate on
-``(channel, row_idx)``: its map-side combine collapses copies before the shuffle, so even a
-line delivered millions of times costs one row per map task.
+deliveries of the same line and count once.  De-duplication is an aggregate: its map-side
+combine collapses copies before the shuffle, so even a line delivered millions of times
+costs one row per map task.  Because copies are identical rows, the readers group on every
+selected column (``channel`` and ``row_idx`` included) rather than on the id alone, which
+gives the same lines and lets filters on any column be pushed below the aggregate to the
+parquet scan.
 """
 
 from __future__ import annotations
@@ -52,4 +55,4 @@ def read_lines(spark: SparkSession, data_dir: str, columns: Iterable[str] | None
     cols = ["row_idx"] + [c for c in wanted if c not in ("row_idx", "channel")]
     parts = [tag_channel(read_table(spark, data_dir, name).select(*cols), CHANNELS[name])
              for name in sources]
-    return dedupe_lines(union_sales(*parts))
+    return union_sales(*parts).distinct()

@@ -300,8 +300,9 @@ def rolling_backtest(sales_lines: DataFrame, cutoffs: list[dt.date],
     cutoff come out of one grouped aggregate.
     """
     spark = sales_lines.sparkSession
-    rows = [(c, add_months(c, -months), add_months(c, 1)) for c in cutoffs]
-    cut = F.broadcast(spark.createDataFrame(rows, "cutoff date, w_start date, next_month date"))
+    rows = [F.struct(F.lit(c).alias("cutoff"), F.lit(add_months(c, -months)).alias("w_start"))
+            for c in cutoffs]
+    cut = F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
     levels = (sales_lines.join(cut, (F.col("date") >= F.col("w_start")) & (F.col("date") < F.col("cutoff")))
               .groupBy("cutoff", *SERIES_KEY).agg(F.avg("quantity").alias("level")))
     first, end = min(cutoffs), add_months(max(cutoffs), 1)

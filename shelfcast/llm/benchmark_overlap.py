@@ -1,20 +1,24 @@
 """Find passages of evaluation items in training documents.
 
-An item's windows are its runs of ten words.  A document holds a window only if it holds each
-of its three-word shingles, so it is enough to look for one of them: the one that is rarest in
-the corpus.  Where that shingle occurs, the window's place in the document follows from its
-place in the window; it must fit between the text's ends, and then all ten words are compared.
+An item's windows are its runs of ten words.  One pass over the texts notes where three-word
+shingles of any item occur.  A document holds a window only if it holds each of its shingles,
+so it is enough to look for one of them: the one that is rarest in the corpus.  From that
+shingle's place follows where the window would start; it must fit into the text, and each of
+its other shingles must have been found at its own place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shelfcast.session import output_path
+
 WINDOW, SHINGLE = 10, 3
 # Digits, a to z and everything beyond ASCII form words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BROADCAST_WINDOWS = 200_000     # at most so many ten-word windows are sent to all tasks at once
+BROADCAST_SHINGLES = 500_000    # at most so many are sent to all tasks; more take further passes
 
 
 def words(text: Column) -> Column:
@@ -24,62 +28,86 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
-def _key(parts: list[Column]) -> Column:
-    return F.xxhash64(*parts)
-
-
 def _windows(items: DataFrame) -> DataFrame:
     """item_id, window (its words) and width of its shingles; short items are one window."""
     split = items.select("item_id", words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.size("item_words") - WINDOW, F.lit(0)))
     return (split.select("item_id", "item_words", F.explode(starts).alias("at"))
             .select("item_id", F.slice("item_words", F.col("at") + 1, WINDOW).alias("window"))
-            .distinct().withColumn("width", F.least(F.size("window"), F.lit(SHINGLE))))
+            .distinct().withColumn("width", F.least(F.size("window"), F.lit(SHINGLE)))
+            .withColumn("window_id", F.xxhash64("item_id", "window")))
 
 
-def _shingles(windows: DataFrame, width: int) -> DataFrame:
-    places = F.sequence(F.lit(0), F.size("window") - width)
-    return (windows.where(F.col("width") == width).select("*", F.explode(places).alias("offset"))
-            .withColumn("key", _key([F.get("window", F.col("offset") + i) for i in range(width)])))
+def _shingles(windows: DataFrame) -> DataFrame:
+    """Each window's shingles: key (hash), shingle (its words) and offset in the window."""
+    places = F.sequence(F.lit(0), F.size("window") - F.col("width"))
+    return (windows.select("window_id", "width", "window", F.explode(places).alias("offset"))
+            .withColumn("shingle", F.slice("window", F.col("offset") + 1, F.col("width")))
+            .select("window_id", "width", "offset", "shingle", _key("shingle").alias("key")))
 
 
-def _tokens(docs: DataFrame, width: int) -> DataFrame:
-    """Every position of every document with the key of the shingle that starts there."""
-    return (docs.select("doc_id", words(F.col("text")).alias("doc_words"))
-            .select("doc_id", "doc_words", F.posexplode("doc_words").alias("pos", "word"))
-            .withColumn("key", _key([F.col("word"), *(F.get("doc_words", F.col("pos") + i) for i in range(1, width))])))
+def _key(shingle: str) -> Column:
+    return F.xxhash64(*(F.get(shingle, F.lit(i)) for i in range(SHINGLE)))
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, item_id, start and length (in words) of every window found in a document.
+def _find_shingles(docs: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """doc_id, text_hash, pos and key wherever one of ``shingles`` (key, shingle) occurs.
 
-    Null and empty texts on either side have no words and give no rows.  Rows of ``docs`` that
-    share a doc_id share their findings.
+    An empty word closes every document.  Looked up as well, it gives each document one row
+    with a null key, whose pos is the number of its words.
+    """
+    end = shingles.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("key"), F.array(F.lit("")).alias("shingle"))
+    found_words = F.coalesce(words(F.col("text")), F.array().cast("array<string>"))
+    tokens = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.array_append(found_words, "").alias("doc_words"))
+              .select("doc_id", "text_hash", "doc_words", F.posexplode("doc_words").alias("pos", "word"))
+              .withColumn("token", F.xxhash64("word", *(F.get("doc_words", F.col("pos") + i) for i in range(1, width)))))
+    return (tokens.join(F.broadcast(shingles.select("key", "shingle").distinct().union(end)), F.col("token") == F.col("key"))
+            .where(F.slice("doc_words", F.col("pos") + 1, F.size("shingle")) == F.col("shingle"))
+            .select("doc_id", "text_hash", "pos", F.when(F.get("shingle", F.lit(0)) != "", F.col("key")).alias("key")))
+
+
+def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every document's length, and every window found in a document.
+
+    The first table has doc_id, text_hash and n_words, one row per row of ``docs``; the second
+    doc_id, text_hash, item_id, start and length in words.  ``text_hash`` is xxhash64 of the
+    text and tells apart rows that share an id.  Null and empty texts have no words.  What the
+    pass over the texts finds is written below the session's shared folder.
     """
-    windows = _windows(items).cache()
-    pieces = range(-(-windows.count() // BROADCAST_WINDOWS))
-    found = None
-    for width in [row.width for row in windows.select("width").distinct().collect()]:
-        for piece in pieces:
-            part = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(len(pieces))) == piece)
-            shingles = _shingles(part, width)
-            counts = (_tokens(docs, width).select("key").join(F.broadcast(shingles.select("key").distinct()), "key")
-                      .groupBy("key").count())
-            rarest = (shingles.join(counts, "key")     # a shingle that no document has rules its window out
-                      .groupBy("item_id", "window")
-                      .agg(F.count("*").alias("seen"), F.min_by(F.struct("key", "offset"), F.struct("count", "offset")).alias("rarest"))
-                      .where(F.col("seen") == F.size("window") - width + 1)
-                      .select("item_id", "window", "rarest.key", "rarest.offset"))
-            start = F.col("pos") - F.col("offset")
-            hits = (_tokens(docs, width).join(F.broadcast(rarest), "key")
-                    .where((start >= 0) & (start + F.size("window") <= F.size("doc_words"))
-                           & (F.slice("doc_words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")))
-                    .select("doc_id", "item_id", start.alias("start"), F.size("window").alias("length")))
-            found = hits if found is None else found.union(hits)
-    if found is None:
-        return docs.sparkSession.createDataFrame([], docs.select("doc_id").schema.add("item_id", items.schema["item_id"].dataType)
-                                                 .add("start", "int").add("length", "int"))
-    return found
+    spark = docs.sparkSession
+    windows = _windows(items)
+    shingles = _shingles(windows)
+    sizes = {row.width: row.n for row in shingles.groupBy("width").agg(F.count_distinct("key").alias("n")).collect()} or {SHINGLE: 0}
+    lengths, found = None, []
+    for width, n in sorted(sizes.items()):
+        pieces = max(1, -(-n // BROADCAST_SHINGLES))
+        for piece in range(pieces):
+            part = shingles.where((F.col("width") == width) & (F.pmod("key", F.lit(pieces)) == piece))
+            path = output_path(spark, "passages")
+            _find_shingles(docs, part, width).write.parquet(path)
+            rows = spark.read.parquet(path)
+            lengths = lengths or rows.where("key IS NULL").select("doc_id", "text_hash", F.col("pos").cast("long").alias("n_words"))
+            found.append(rows.where("key IS NOT NULL").withColumn("width", F.lit(width)).distinct())
+    found = reduce(DataFrame.union, found)
+    counts = found.groupBy("width", "key").count()
+    every = F.sort_array(F.collect_list(F.struct("offset", "key")))
+    rarest = (shingles.join(counts, ["width", "key"])       # a shingle that no document has rules its window out
+              .groupBy("window_id", "width").agg(F.min_by(F.struct("key", "offset"), F.struct("count", "offset")).alias("rarest"), every.alias("parts"))
+              .join(windows.select("window_id", "item_id", F.size("window").alias("length")), "window_id")
+              .where(F.size("parts") == F.col("length") - F.col("width") + 1)
+              .select("window_id", "width", "length", "item_id", "parts", "rarest.key", F.col("rarest.offset").alias("offset")))
+    starts = (found.join(rarest, ["width", "key"]).withColumn("start", F.col("pos") - F.col("offset")).where("start >= 0")
+              .select("doc_id", "text_hash", "width", "window_id", "item_id", "start", "length", "parts"))
+    wanted = (starts.select("*", F.explode("parts").alias("part"))
+              .select("doc_id", "text_hash", "width", "window_id", "item_id", "start", "length",
+                      (F.col("start") + F.col("part.offset")).alias("pos"), "part.key"))
+    place = ["text_hash", "width", "pos", "key"]
+    same_id = F.col("w.doc_id").eqNullSafe(F.col("f.doc_id"))
+    passages = (wanted.alias("w").join(found.alias("f"), reduce(Column.__and__, [F.col(f"w.{c}") == F.col(f"f.{c}") for c in place], same_id), "left_semi")
+                .groupBy("doc_id", "text_hash", "window_id", "item_id", "start", "length", "width").agg(F.count("*").alias("n"))
+                .where(F.col("n") == F.col("length") - F.col("width") + 1)
+                .select("doc_id", "text_hash", "item_id", "start", "length"))
+    return lengths, passages
 
 
 def overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -89,7 +117,8 @@ def overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     for n_hit only.  A document's findings are gathered in one row: they are fewer than its
     words, and its items fewer than all items.
     """
-    hits = find_passages(docs, items).groupBy("doc_id").agg(
+    lengths, passages = find_passages(docs, items)
+    hits = passages.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
@@ -97,14 +126,14 @@ def overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.greatest(acc["end"], s["start"] + s["length"]).alias("end"),
         (acc["n"] + F.greatest(s["start"] + s["length"] - F.greatest(acc["end"], s["start"]), F.lit(0))).alias("n")),
         lambda acc: acc["n"])
-    hits = hits.select(F.col("doc_id").alias("hit_id"), covered.cast("long").alias("n_hit"), "items")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
-    return (counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+    hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), covered.cast("long").alias("n_hit"), "items")
+    return (lengths.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item, with all their columns."""
-    hit = find_passages(docs, items).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    _, passages = find_passages(docs, items)
+    hit = passages.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_hash")), "left_anti")

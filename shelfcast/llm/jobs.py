@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfcast.llm import (benchmark_overlap, language_id, personal_data, piece_codec, quality_classifier, secret_scan,
-                           token_files)
+from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
+                           quality_classifier, secret_scan, token_files)
 from shelfcast.llm.samples import id_remainder
 from shelfcast.session import output_path
 
@@ -89,3 +89,14 @@ def token_files_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "tokens")
     token_files.write_token_files(read(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return token_files.token_checksums(spark, path)
+
+
+def near_duplicates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(read(spark, data_dir, "documents"))
+
+
+def nearest_neighbours_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id."""
+    vectors = nearest_neighbours.usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return nearest_neighbours.nearest(vectors.where("id % 20 = 0"), vectors, 20).withColumnRenamed("id", "vec_id")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
-                           quality_classifier, secret_scan, token_files)
+                           quality_classifier, repeated_spans, secret_scan, token_files)
 from shelfcast.llm.samples import id_remainder
 from shelfcast.session import output_path
 
@@ -100,3 +100,8 @@ def nearest_neighbours_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector id."""
     vectors = nearest_neighbours.usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return nearest_neighbours.nearest(vectors.where("id % 20 = 0"), vectors, 20).withColumnRenamed("id", "vec_id")
+
+
+def repeated_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones hold."""
+    return repeated_spans.cut_repeated(read(spark, data_dir, "documents"))

@@ -11,6 +11,7 @@ sets that differ in one.  Documents that meet under an entry are compared exactl
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, mixed, prefix_hashes
 SKETCH_BITS = 22            # counters of shingle frequency: 16 MB whatever the corpus
 PARITY_BITS = 1024          # per document, to rule pairs out without their texts
 KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on average
-SMALL = 24                  # documents under one entry that are all compared with each other
+MOST_PIVOTS = 32            # members of a meeting that one round compares with all others
 HASH_BITS = 50
 
 
@@ -209,28 +210,27 @@ def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_gro
 
 
 def _meetings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of documents under one entry; of larger meetings, their members (meeting, a)."""
+    """Pairs (a, b) of documents alone under an entry; of larger meetings, their members (meeting, a).
+
+    A meeting is named by its members, so that many entries with the same ones are one meeting.
+    """
     columns = [(batch.column(batch.schema.get_field_index("keys")), batch.column(batch.schema.get_field_index("doc_ids"))) for batch in batches]
     keys = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for c, _ in columns for v in c])
     ids = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for _, c in columns for v in c])
     order = np.argsort(keys, kind="stable")
     keys, ids = keys[order], ids[order]
     bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-    pairs, large, met = [], [], set()
+    pairs, large = set(), {}
     for i in np.flatnonzero(np.diff(bounds) > 1):
         members = np.unique(ids[bounds[i]:bounds[i + 1]])
-        if len(members) < 2 or (name := members.tobytes()) in met:
-            continue
-        met.add(name if len(name) < 256 else hash(name))
-        if len(members) <= SMALL:
-            a, b = np.triu_indices(len(members), 1)
-            pairs.append(np.stack([members[a], members[b]]))
-        else:
-            large.append((keys[bounds[i]], members))
-    a, b = np.unique(np.concatenate(pairs, 1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+        if len(members) == 2:
+            pairs.add(tuple(members.tolist()))
+        elif len(members) > 2:
+            large[int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)] = members
+    a, b = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
     yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(a), pa.array(b)], names=["meeting", "a", "b"])
-    for name, members in large:
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), name).view(np.int64)), pa.array(members), pa.nulls(len(members), pa.int64())], names=["meeting", "a", "b"])
+    for name, members in large.items():
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), name, np.int64)), pa.array(members), pa.nulls(len(members), pa.int64())], names=["meeting", "a", "b"])
 
 
 def _packed(batches):
@@ -320,7 +320,7 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
         return pairs.select("a", "b", "n_a", "parity_a", "n_b", "parity_b").mapInArrow(_possible(like), "a long, b long")
 
     pairs = written(possible(stand_in(stand_in(met.where("b IS NOT NULL").select("a", "b"), "a"), "b")), "pairs")
-    meetings = written(stand_in(met.where("b IS NULL").select("meeting", "a"), "a").distinct(), "meetings")
+    meetings = written(stand_in(met.where("b IS NULL").select("meeting", "a"), "a").distinct().withColumn("component", F.col("a")), "meetings")
     members = pairs.select("a").union(pairs.select("b")).union(meetings.select("a")).distinct().withColumnRenamed("a", "doc_id")
     texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(members, "doc_id", "left_semi"), "texts")
 
@@ -331,20 +331,18 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
 
     links = written(linked(pairs), "links")
     pivots = 1
-    # Of a large meeting, a few members are compared with all others; then they leave it.  It is
-    # over when those left are all in one component.
+    # A few members of a larger meeting are compared with those outside their components; then
+    # they leave it.  It is over when those left are all in one component.
     while not meetings.isEmpty():
-        place = Window.partitionBy("meeting").orderBy("a")
-        placed = meetings.withColumn("place", F.row_number().over(place))
-        chosen = placed.where(F.col("place") <= pivots).select("meeting", F.col("a").alias("b"))
-        more = linked(possible(meetings.join(chosen, "meeting").select("a", "b")))
+        placed = meetings.withColumn("place", F.row_number().over(Window.partitionBy("meeting").orderBy("a")))
+        chosen = placed.where(F.col("place") <= pivots).select("meeting", F.col("a").alias("b"), F.col("component").alias("other"))
+        more = linked(written(possible(meetings.join(chosen, "meeting").where("component != other").select("a", "b")), "pairs"))
         links = written(links.union(more).distinct(), "links")
-        component = components(links)
         left = (placed.where(F.col("place") > pivots).select("meeting", "a")
-                .join(component.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
-        mixed_ones = left.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("meeting")
-        meetings = written(left.join(mixed_ones, "meeting", "left_semi").select("meeting", "a"), "meetings")
-        pivots = min(2 * pivots, SMALL)
+                .join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
+        apart = left.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("meeting")
+        meetings = written(left.join(apart, "meeting", "left_semi"), "meetings")
+        pivots = min(2 * pivots, MOST_PIVOTS)
 
     component = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -14,11 +14,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from shelfcast.llm.components import components, written
 from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, mixed, prefix_hashes, range_hashes, words
@@ -26,7 +26,7 @@ from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, mixed, prefix_hashes
 SKETCH_BITS = 22            # counters of shingle frequency: 16 MB whatever the corpus
 PARITY_BITS = 1024          # per document, to rule pairs out without their texts
 KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on average
-MOST_PIVOTS = 32            # members of a meeting that one round compares with all others
+PARITY_ROWS = 32            # members whose parity bits are compared with all others at a time
 HASH_BITS = 50
 
 
@@ -210,7 +210,7 @@ def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_gro
 
 
 def _meetings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of documents alone under an entry; of larger meetings, their members (meeting, a).
+    """Documents that meet under an entry, as rows (meeting, a).
 
     A meeting is named by its members, so that many entries with the same ones are one meeting.
     """
@@ -220,17 +220,14 @@ def _meetings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     order = np.argsort(keys, kind="stable")
     keys, ids = keys[order], ids[order]
     bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-    pairs, large = set(), {}
+    met = {}
     for i in np.flatnonzero(np.diff(bounds) > 1):
         members = np.unique(ids[bounds[i]:bounds[i + 1]])
-        if len(members) == 2:
-            pairs.add(tuple(members.tolist()))
-        elif len(members) > 2:
-            large[int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)] = members
-    a, b = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(a), pa.array(b)], names=["meeting", "a", "b"])
-    for name, members in large.items():
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), name, np.int64)), pa.array(members), pa.nulls(len(members), pa.int64())], names=["meeting", "a", "b"])
+        if len(members) > 1:
+            met[int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)] = members
+    if met:
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(met), np.int64), [len(m) for m in met.values()])),
+                                          pa.array(np.concatenate(list(met.values())))], names=["meeting", "a"])
 
 
 def _packed(batches):
@@ -241,19 +238,29 @@ def _packed(batches):
                                           pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], names=["doc_id", "size", "packed"])
 
 
-def _possible(like: Similarity):
-    """Keep the pairs that sizes and parity bits leave possible.
+def _next_partners(like: Similarity, most: int):
+    """For each member of a meeting, the next partners to compare it with, ``most`` at a time.
 
-    Each bit that differs stands for a shingle, at least, that only one of the sets has.
+    Partners have smaller ids and other components, and were not tried before.  Sizes and parity
+    bits must leave the pair possible: each bit that differs stands for a shingle, at least,
+    that only one of the two sets has.
     """
-    def run(batches):
-        for batch in batches:
-            n_a, n_b = (batch.column(i).to_numpy() for i in (2, 4))
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for i in (3, 5))
-            differ = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
-            common = np.minimum((n_a + n_b - differ) // 2, np.minimum(n_a, n_b))
-            keep = common * like.whole >= (n_a + n_b - common) * like.part
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep))
+    def run(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by("a")
+        a, component, tried, size = (meeting[c].to_numpy() for c in ("a", "component", "tried", "n_shingles"))
+        bits = np.frombuffer(b"".join(meeting["parity"].to_pylist()), np.uint64).reshape(len(a), -1)
+        partners = []
+        for at in range(0, len(a), PARITY_ROWS):
+            rows = slice(at, at + PARITY_ROWS)
+            others = slice(0, min(at + PARITY_ROWS, len(a)))
+            both = size[rows, None] + size[others]
+            differ = np.bitwise_count(bits[rows, None] ^ bits[None, others]).sum(2, dtype=np.int64)
+            common = np.minimum((both - differ) // 2, np.minimum(size[rows, None], size[others]))
+            ok = (common * like.whole >= (both - common) * like.part) & (component[rows, None] != component[others])
+            ok &= (a[others] < a[rows, None]) & (a[others] > tried[rows, None])
+            partners += [a[np.flatnonzero(row)[:most]] for row in ok]
+        last = [found[-1] if len(found) else before for found, before in zip(partners, tried)]
+        return pa.table({"meeting": meeting["meeting"], "a": a, "tried": pa.array(last, pa.int64()), "partners": pa.array(partners, pa.list_(pa.int64()))})
     return run
 
 
@@ -303,46 +310,40 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     n_groups = min(1 << 20, max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // KEYS_PER_GROUP))
 
     met = written(docs.mapInArrow(_index(like, frequency, bands(largest or 0, like), n_groups), "group_no int, keys binary, doc_ids binary")
-                  .groupBy("group_no").applyInArrow(_meetings, "meeting long, a long, b long"), "meetings")
+                  .groupBy("group_no").applyInArrow(_meetings, "meeting long, a long").distinct(), "meetings")
 
     # Copies of one set are linked as they are; from here on the first of them stands for all.
     first = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")))
     copies = written(sets.join(first, ["set_a", "set_b", "n_shingles"]).where("doc_id > first").select("doc_id", "first").distinct(), "copies")
 
-    def stand_in(rows: DataFrame, column: str) -> DataFrame:
-        return (rows.join(copies.withColumnRenamed("doc_id", column), column, "left")
-                .withColumn(column, F.coalesce("first", column)).drop("first"))
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-        for column in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(column), F.col("n_shingles").alias(f"n_{column}"), F.col("parity").alias(f"parity_{column}")), column)
-        return pairs.select("a", "b", "n_a", "parity_a", "n_b", "parity_b").mapInArrow(_possible(like), "a long, b long")
-
-    pairs = written(possible(stand_in(stand_in(met.where("b IS NOT NULL").select("a", "b"), "a"), "b")), "pairs")
-    meetings = written(stand_in(met.where("b IS NULL").select("meeting", "a"), "a").distinct().withColumn("component", F.col("a")), "meetings")
-    members = pairs.select("a").union(pairs.select("b")).union(meetings.select("a")).distinct().withColumnRenamed("a", "doc_id")
-    texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(members, "doc_id", "left_semi"), "texts")
-
-    def linked(pairs: DataFrame) -> DataFrame:
+    meetings = (met.join(copies.withColumnRenamed("doc_id", "a"), "a", "left").select("meeting", F.coalesce("first", "a").alias("a")).distinct())
+    several = meetings.groupBy("meeting").agg(F.count("*").alias("n"), F.sum(F.xxhash64("a") % (1 << 40)).alias("sum"), F.min("a").alias("least"))
+    # Without their copies, many meetings have the same members: one of each is enough.
+    several = several.where("n > 1").groupBy("n", "sum", "least").agg(F.min("meeting").alias("meeting")).select("meeting")
+    meetings = written(meetings.join(several, "meeting", "left_semi"), "meetings")
+    facts = written(sets.select(F.col("doc_id").alias("a"), "n_shingles", "parity").dropDuplicates(["a"])
+                    .join(meetings.select("a").distinct(), "a", "left_semi"), "facts")
+    state = meetings.select("meeting", "a", F.col("a").alias("component"), F.lit(-(1 << 63)).cast("long").alias("tried"))
+    links = spark.createDataFrame([], "a long, b long")
+    texts = None
+    # Each round compares every member with more partners.  Members that the found links join
+    # need no further comparison, so groups of near copies take a round or two.
+    for turn in count():
+        tried = written(state.join(facts, "a").groupBy("meeting").applyInArrow(_next_partners(like, 4 ** turn), "meeting long, a long, tried long, partners array<long>"), "tried")
+        pairs = tried.select("a", F.explode("partners").alias("b")).distinct()
+        if pairs.isEmpty():
+            break
+        if texts is None:       # only members that have a partner, or are one, can need their texts
+            open_ = tried.where("size(partners) > 0").select("meeting").distinct()
+            members = tried.join(open_, "meeting", "left_semi").select(F.col("a").alias("doc_id")).distinct()
+            texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(members, "doc_id", "left_semi"), "texts")
         for column in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("doc_id").alias(column), F.col("size").alias(f"size_{column}"), F.col("packed").alias(f"packed_{column}")), column)
-        return pairs.select("a", "b", "size_a", "packed_a", "size_b", "packed_b").mapInArrow(_compare(like), "a long, b long")
-
-    links = written(linked(pairs), "links")
-    pivots = 1
-    # A few members of a larger meeting are compared with those outside their components; then
-    # they leave it.  It is over when those left are all in one component.
-    while not meetings.isEmpty():
-        placed = meetings.withColumn("place", F.row_number().over(Window.partitionBy("meeting").orderBy("a")))
-        chosen = placed.where(F.col("place") <= pivots).select("meeting", F.col("a").alias("b"), F.col("component").alias("other"))
-        more = linked(written(possible(meetings.join(chosen, "meeting").where("component != other").select("a", "b")), "pairs"))
-        links = written(links.union(more).distinct(), "links")
-        left = (placed.where(F.col("place") > pivots).select("meeting", "a")
-                .join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
-        apart = left.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("meeting")
-        meetings = written(left.join(apart, "meeting", "left_semi"), "meetings")
-        pivots = min(2 * pivots, MOST_PIVOTS)
+        more = pairs.select("a", "b", "size_a", "packed_a", "size_b", "packed_b").mapInArrow(_compare(like), "a long, b long")
+        links = written(links.union(more), "links")
+        state = (tried.join(tried.where("size(partners) > 0").select("meeting").distinct(), "meeting", "left_semi")
+                 .join(components(links).withColumnRenamed("id", "a"), "a", "left")
+                 .select("meeting", "a", F.coalesce("component", "a").alias("component"), "tried"))
 
     component = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")

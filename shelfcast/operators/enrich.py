@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import SERIES_KEY
 
-# Rows under which a dimension is broadcast; above it the join is left to the planner.
-SMALL_DIMENSION_ROWS = 1_000_000
-
-
 def first_rows(dim: DataFrame, key: str, cols, order: str = "row_idx") -> DataFrame:
     """One dimension row per key: the one with the smallest ``order`` value, so a key
     listed twice never repeats the rows it is joined to."""
@@ -29,27 +25,16 @@ def fill_unknown(df: DataFrame, cols, value: str = "Unknown") -> DataFrame:
     return df.na.fill(value, subset=list(cols))
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when a count proves it small; otherwise return it unchanged so
-    the planner picks a shuffle join (adaptive execution may still broadcast it)."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def enrich_catalog(df: DataFrame, first_catalog: DataFrame,
                    cols=("dept_name", "class_name")) -> DataFrame:
     """Left join of product attributes; items absent from the catalog stay null."""
     return df.join(first_catalog.select("item_id", *cols), "item_id", "left")
 
 
-def enrich_stores(df: DataFrame, stores: DataFrame, cols=("format", "city"),
-                  broadcast: bool = True) -> DataFrame:
-    """Left join of store attributes; the store list is a small, checked dimension."""
+def enrich_stores(df: DataFrame, stores: DataFrame, cols=("format", "city")) -> DataFrame:
+    """Left join of store attributes; adaptive execution broadcasts the list while it is small."""
     dim = first_rows(stores, "store_id", cols) if "row_idx" in stores.columns \
         else stores.select("store_id", *cols)
-    if broadcast:
-        dim = checked_broadcast(dim)
     return df.join(dim, "store_id", "left")
 
 

@@ -137,6 +137,7 @@ def correlation_matrix(lines: DataFrame, cols=None, trim=(0.01, 0.99)) -> DataFr
     keys = [F.col(c).isNull().alias(f"_null_{c}") for c in cols] + [
         F.col("quantity").between(F.lit(lo), F.lit(hi)).alias("_kept")]
     sums = [F.count(F.lit(1)).alias("n")] + [F.sum(x[c]).alias(f"s_{c}") for c in cols]
+    sums += [f(c).cast("double").alias(f"{name}_{c}") for c in cols for name, f in (("least", F.min), ("most", F.max))]
     for i, a in enumerate(cols):
         for b in cols[i:]:
             sums.append(F.sum(x[a] * x[b]).alias(f"p_{a}_{b}"))
@@ -146,7 +147,9 @@ def correlation_matrix(lines: DataFrame, cols=None, trim=(0.01, 0.99)) -> DataFr
         rows = [g for g in groups if not g[f"_null_{a}"] and not g[f"_null_{b}"]
                 and (not trimmed or g["_kept"])]
         n = sum(g["n"] for g in rows)
-        if n < 2:
+        # Rounded sums cannot tell a constant from a nearly constant variable; its range can.
+        constant = [min(g[f"least_{c}"] for g in rows) == max(g[f"most_{c}"] for g in rows) for c in (a, b) if rows]
+        if n < 2 or any(constant):
             return None
         sa, sb = sum(g[f"s_{a}"] for g in rows), sum(g[f"s_{b}"] for g in rows)
         key = lambda u, v: f"p_{u}_{v}" if cols.index(u) <= cols.index(v) else f"p_{v}_{u}"

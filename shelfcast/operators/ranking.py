@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,13 @@ def global_row_number(df: DataFrame, order_cols, name: str = "rank") -> DataFram
 
 
 def top_items(lines: DataFrame, k: int | None = None) -> DataFrame:
-    """Items ranked by total quantity, ties by item id; every item unless ``k`` is given."""
-    totals = lines.groupBy("item_id").agg(F.sum("quantity").alias("quantity"))
+    """Items ranked by total quantity, ties by item id; every item unless ``k`` is given.
+
+    Totals are summed as decimals: sums of doubles depend on the order of the lines, and could
+    rank equal totals apart.
+    """
+    exact = F.sum(F.col("quantity").cast("decimal(24,6)"))
+    totals = lines.groupBy("item_id").agg(exact.cast("double").alias("quantity"))
     order = [F.col("quantity").desc(), F.col("item_id").asc()]
     if k is not None:
         top = totals.orderBy(*order).limit(k)
@@ -83,13 +90,11 @@ def preview(df: DataFrame, order_by, n: int = 5, tail: bool = False) -> DataFram
     return df.orderBy(*cols).limit(n)
 
 
-def sample_first_rows(lines: DataFrame, n: int = 10_000, key: str = "row_idx",
+def sample_first_rows(lines: DataFrame, groups, n: int = 10_000, key: str = "row_idx",
                       by: str = "channel") -> DataFrame:
-    """The ``n`` rows with the smallest ``key`` in each ``by`` group.
+    """The ``n`` rows with the smallest ``key`` for each value of ``by`` in ``groups``.
 
-    A per-group top-k: each task keeps only its ``n`` smallest rows per group before the
-    shuffle, so a group of any size sends at most ``n`` rows per task.
+    One top-k per group: every task keeps its ``n`` smallest rows, and only those are merged.
     """
-    w = Window.partitionBy(by).orderBy(key)
-    return lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-
+    tops = [lines.where(F.col(by) == group).orderBy(key).limit(n) for group in groups]
+    return reduce(DataFrame.unionByName, tops)

@@ -10,7 +10,7 @@ from shelfcast.operators.cleaning import trim_percentiles
 from shelfcast.operators.enrich import enrich_stores, fill_unknown
 from shelfcast.operators.ranking import first_series, sample_first_rows, top_categories, top_items
 from shelfcast.plans.common import FIRST_CATALOG_SQL, LINES_SQL, OFFLINE_LINES_SQL, catalog_first, lines
-from shelfcast.schemas import PROFILED_TABLES, TABLES
+from shelfcast.schemas import CHANNELS, PROFILED_TABLES, TABLES
 from shelfcast.sources.checks import REQUIRED_COLUMNS, check_required_columns
 from shelfcast.sources.tables import read_table
 
@@ -200,7 +200,7 @@ def top_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ITEMS_SQL = f"""WITH {OFFLINE_LINES_SQL},
-t AS (SELECT item_id, sum(quantity) AS quantity FROM lines GROUP BY item_id)
+t AS (SELECT item_id, sum(quantity::DECIMAL(18, 6))::DOUBLE AS quantity FROM lines GROUP BY item_id)
 SELECT row_number() OVER (ORDER BY quantity DESC, item_id)::INT AS rank, item_id, quantity FROM t"""
 
 
@@ -242,7 +242,7 @@ FROM f ORDER BY first_row_id LIMIT 3000"""
 
 def sample_first_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10,000 lines of each source in index order."""
-    return sample_first_rows(lines(spark, data_dir, LINE_FIELDS), 10_000).select(
+    return sample_first_rows(lines(spark, data_dir, LINE_FIELDS), CHANNELS.values(), 10_000).select(
         "channel", "row_idx", *LINE_FIELDS)
 
 

@@ -94,6 +94,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern under which a stream finds a table, stored as a file or a folder."""
+    hadoop_path, fs = _filesystem(spark, f"{data_dir}/{name}.parquet")
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return f"{data_dir}/{name}.parquet", None
+    return data_dir, f"{name}.parquet"
+
+
 def completed_runs(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[str]:
     """Run folders below ``base`` that hold ``marker``, oldest first."""
     hadoop_path, fs = _filesystem(spark, base)

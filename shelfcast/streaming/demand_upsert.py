@@ -1,14 +1,12 @@
 """Daily demand kept current while sales lines stream in.
 
-Lines of both channels are read as streams.  Repeated deliveries are dropped by a
-stateful de-duplication on (channel, row_idx), bounded by a watermark on ``loaded_at``.
-The daily aggregate (quantity sum and median price) keeps its state per
-(date, store, item) key with no event-time expiry, because a day can receive late lines
-for weeks; each micro-batch emits only the keys it changed (update mode).
+Lines of both channels are read as streams, in any order and however late.  Each micro-batch
+appends its lines to a table partitioned by date, and computes the days it touched again from
+all their lines.  Copies of a line are identical rows of one day, so they are removed there and
+no state outlives a batch.  A batch replayed after a failure only adds such copies.
 
-The sink is an append-only change log: each micro-batch writes its changed rows tagged
-with the batch id, and the current table is the newest version of every key.  Replaying a
-batch after a failure writes identical rows with the same id, so the table is unaffected.
+The days' new rows go to a change log tagged with the batch id; the current table is the newest
+version of every key.
 """
 
 from __future__ import annotations
@@ -18,12 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.demand import daily_demand
 from shelfcast.schemas import CHANNELS, DAY_KEY, SALES
-from shelfcast.session import output_path
-
-# Copies of a line share its loaded_at; a copy this much older than the newest line seen
-# is dropped as a duplicate whose state has expired.
-DUPLICATE_HORIZON = "60 days"
-
+from shelfcast.session import output_path, table_source
 
 def sales_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str | None,
                  files_per_batch: int | None) -> DataFrame:
@@ -36,10 +29,17 @@ def sales_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
     return reader.load(source_dir).select(*cols).withColumn("channel", F.lit(CHANNELS[name]))
 
 
-def changes_to_log(table_path: str):
-    """foreachBatch writer: append the batch's changed daily rows tagged with its id."""
+def merge_batch(table_path: str):
+    """foreachBatch writer: store the batch's lines and recompute the days they belong to."""
+    lines_path = f"{table_path}_lines"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch.isEmpty():
+            return
+        batch.write.mode("append").partitionBy("date").parquet(lines_path)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(lines_path)
+        touched = stored.join(batch.select("date").distinct(), "date", "left_semi").distinct()
+        (daily_demand(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch_id").parquet(table_path))
     return write
 
@@ -61,17 +61,14 @@ def start_upsert(spark: SparkSession, sources: dict[str, tuple[str, str | None]]
     lines = streams[0]
     for s in streams[1:]:
         lines = lines.unionByName(s)
-    unique = (lines.withWatermark("loaded_at", DUPLICATE_HORIZON)
-              .dropDuplicatesWithinWatermark(["channel", "row_idx"]))
-    daily = daily_demand(unique)
-    return (daily.writeStream.outputMode("update").foreachBatch(changes_to_log(table_path))
+    return (lines.writeStream.foreachBatch(merge_batch(table_path))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def daily_demand_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both sales tables of ``data_dir`` into the daily table and return it."""
     base = output_path(spark, "streams", "daily_demand")
-    sources = {name: (data_dir, f"{name}.parquet") for name in CHANNELS}
+    sources = {name: table_source(spark, data_dir, name) for name in CHANNELS}
     query = start_upsert(spark, sources, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return current_table(spark, f"{base}/table")

@@ -2,10 +2,9 @@
 
 The stream reads request files as they land, drops repeated deliveries by keyed state on
 ``request_id``, scores each request with the saved forest (loaded once when the query
-starts) and appends results to a parquet table.  Requests may arrive in any order, so by
-default the de-duplication state never expires (one small entry per request id, kept in
-the RocksDB state store); a ``lateness`` bound trades that for state that expires, at the
-price of dropping requests that arrive later than the bound.  The file sink and the
+starts) and appends results to a parquet table.  Requests may arrive in any order, so the
+de-duplication state never expires (one small entry per request id, kept in the RocksDB
+state store).  The file sink and the
 checkpoint make the output exactly-once across restarts: a restarted query resumes after
 the last committed micro-batch.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.plans.forest import forest_model
 from shelfcast.plans.scoring import score_request_rows
 from shelfcast.schemas import REQUESTS
-from shelfcast.session import output_path
+from shelfcast.session import output_path, table_source
 
 
 
@@ -32,16 +31,12 @@ def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 
 
 def start_scoring(spark: SparkSession, data_dir: str, source_dir: str, sink: str, checkpoint: str,
-                  file_glob: str | None = None, files_per_batch: int | None = None,
-                  lateness: str | None = None):
+                  file_glob: str | None = None, files_per_batch: int | None = None):
     """Start the scoring query over ``source_dir`` and return it (runs until sources are
     drained, then stops)."""
     model = forest_model(spark, data_dir)
     stream = request_stream(spark, source_dir, file_glob, files_per_batch)
-    if lateness:
-        unique = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        unique = stream.dropDuplicates(["request_id"])
+    unique = stream.dropDuplicates(["request_id"])
     scored = score_request_rows(model, unique)
     return (scored.writeStream.format("parquet").outputMode("append")
             .option("path", sink).option("checkpointLocation", checkpoint)
@@ -59,7 +54,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, source_dir: str |
     base = output_path(spark, "streams", "score_requests")
     sink = sink or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    glob = None if source_dir else "score_requests.parquet"
-    query = start_scoring(spark, data_dir, source_dir or data_dir, sink, checkpoint, glob)
+    source_dir, glob = (source_dir, None) if source_dir else table_source(spark, data_dir, "score_requests")
+    query = start_scoring(spark, data_dir, source_dir, sink, checkpoint, glob)
     query.awaitTermination()
     return spark.read.parquet(sink)

@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfcast.llm.components import written
-from shelfcast.llm.text_blocks import blocks, mixed, powers, prefix_hashes, range_hashes
+from shelfcast.llm.text_blocks import blocks, prefix_hashes, range_hashes
 
 LENGTH = 50
 ANCHOR = 18                     # bytes of an anchor
 REACH = LENGTH - ANCHOR         # a repeated string starts at most so far before its anchor
 POSITION_BITS = 28              # texts are handled in blocks shorter than 2**28 bytes
 ENTRIES_PER_GROUP = 1 << 20
+RECORDS_AT_ONCE = 20_000        # anchors whose surroundings are compared at a time
+TEXTS_AT_ONCE = 1_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +113,12 @@ def _packed(batches):
 def _surroundings(n_groups: int):
     """Each shared anchor with the bytes around it, many to a row.
 
-    Within a batch, of equal surroundings only those in the earliest document go on; the others
+    Within a thousand texts, of equal surroundings only those in the earliest document go on; the others
     are repeated for certain, and come back as spans (group null).
     """
     def run(batches):
         codec = pa.Codec("zstd", 3)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows, spans = [], []
             seen: dict[tuple[int, bytes, int], int] = {}
             order = np.argsort(batch.column(0).to_numpy())
@@ -177,7 +179,7 @@ def _span_rows(ids, starts, ends) -> pa.RecordBatch:
                                        pa.array(ids.astype(np.int64)), pa.array(starts.astype(np.int64)), pa.array(ends.astype(np.int64))], names=NAMES)
 
 
-def repeated(hashes, ids, starts, before, lengths, data) -> tuple[np.ndarray, np.ndarray]:
+def repeated(ids, before, lengths, data) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes, as (record, offset in it), whose first ``LENGTH`` bytes an earlier document has too.
 
     ``data`` holds the records' bytes; each record surrounds an anchor that starts ``before``
@@ -208,11 +210,22 @@ def _compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
         for part, name, kind in zip(parts, NAMES[1:7], (np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint8)):
             part += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(batch.schema.get_field_index(name))]
     hashes, ids, starts, before, lengths, data = map(np.concatenate, parts)
-    record, offset = repeated(hashes, ids, starts.astype(np.int64), before.astype(np.int64), lengths.astype(np.int64), data)
-    if len(record):
-        begin = starts[record] + offset
-        found = _merged(ids[record], begin, begin + LENGTH)
-        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found], names=["doc_id", "start", "end"])
+    bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    order = np.argsort(hashes, kind="stable")
+    # Anchors are compared with equal ones only, so a part can end wherever the hash changes.
+    ends = np.concatenate([np.flatnonzero(hashes[order][1:] != hashes[order][:-1]) + 1, [len(order)]])
+    first = 0
+    while first < len(order):
+        last = int(ends[min(np.searchsorted(ends, first + RECORDS_AT_ONCE), len(ends) - 1)])
+        part = order[first:last]
+        size = lengths[part].astype(np.int64)
+        near = data[np.repeat(bounds[part] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        record, offset = repeated(ids[part], before[part].astype(np.int64), size, near)
+        if len(record):
+            begin = starts[part][record] + offset
+            found = _merged(ids[part][record], begin, begin + LENGTH)
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found], names=["doc_id", "start", "end"])
+        first = last
 
 
 def _cut(batches):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfcast.llm.components import written
-from shelfcast.llm.text_blocks import blocks, prefix_hashes, range_hashes
+from shelfcast.llm.text_blocks import blocks, mixed, prefix_hashes, range_hashes
 
 LENGTH = 50
 ANCHOR = 18                     # bytes of an anchor
@@ -56,6 +56,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return chosen, hashes[chosen]
 
 
+def _group_of(hashes: np.ndarray, n_groups: int) -> np.ndarray:
+    """Groups of even size: anchors have small hashes, so those are spread again first."""
+    return ((mixed(hashes) >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
+
+
 def _anchor_rows(n_groups: int):
     """Rows of (group, hashes, doc_ids, positions) with many anchors each."""
     def run(batches):
@@ -69,7 +74,7 @@ def _anchor_rows(n_groups: int):
             if not found:
                 continue
             hashes, doc_ids, positions = (np.concatenate(part) for part in zip(*found))
-            group = ((hashes >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
+            group = _group_of(hashes, n_groups)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
             hashes, doc_ids, positions = hashes[order], doc_ids[order], positions[order]
@@ -145,8 +150,8 @@ def _surroundings(n_groups: int):
 
 def _by_group(rows, n_groups: int):
     groups: dict[int, list] = {}
-    for row in rows:
-        groups.setdefault((row[0] >> 40) * n_groups >> 24, []).append(row)
+    for g, row in zip(_group_of(np.array([row[0] for row in rows], np.uint64), n_groups).tolist(), rows):
+        groups.setdefault(g, []).append(row)
     return groups.items()
 
 
@@ -269,8 +274,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     shared = (docs.mapInArrow(_anchor_rows(n_groups), "group_no int, hashes binary, doc_ids binary, positions binary")
               .groupBy("group_no").applyInArrow(_shared, "doc_id long, positions binary, hashes binary"))
-    shared = (shared.join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id")
-              .agg(F.collect_list("positions").alias("positions"), F.collect_list("hashes").alias("hashes")))
+    shared = (shared.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"), F.collect_list("hashes").alias("hashes"))
+              .join(copies.select("doc_id"), "doc_id", "left_anti"))
     around = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
                      .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(n_groups), FIELDS), "surroundings")
     compared = around.where("group_no IS NOT NULL").groupBy("group_no").applyInArrow(_compare, "doc_id long, start long, end long")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from shelfcast.llm.components import written
 from shelfcast.llm.samples import labelled_texts
 from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, prefix_hashes, range_hashes, sums, words
 
@@ -277,5 +278,5 @@ def fit_on(docs: DataFrame, per_kind: int = 500) -> SecretModel:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(may_match(batch.column(1)))], names=["doc_id", "label"])
 
-    labels = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, label boolean")
+    labels = written(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, label boolean"), "secret_labels")
     return train([text for text, _ in labelled_texts(docs, labels, per_kind)])

@@ -13,6 +13,7 @@ import pytest
 
 from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
                            quality_classifier, repeated_spans, secret_scan, token_files)
+from shelfcast.llm.samples import labelled_texts
 from shelfcast.session import output_path
 
 SCHEMA = "doc_id long, text string, lang string, found string"      # "found" clashes with nothing by design
@@ -177,3 +178,13 @@ def test_pieces_round_trip_and_match_the_original_library(spark):
     assert all(piece_codec.matches_model(file, [t or "" for t in texts]))
     rows = piece_codec.encode_pieces(table(spark, texts), file).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in texts]
+
+
+def test_samples_are_bounded_and_keep_small_labels_whole(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)] + [(None, "x"), (5000, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "many" if i % 300 else "few") for i in range(3000)] * 2 + [(1, None), (None, "few"), (5000, "few")],
+                                   "doc_id long, label string")
+    found = labelled_texts(docs, labels, 50)
+    assert sum(label == "many" for _, label in found) == 50
+    assert {text for text, label in found if label == "few"} == {f"text {i}" for i in range(0, 3000, 300)}
+    assert labelled_texts(docs, labels.limit(0), 50) == []

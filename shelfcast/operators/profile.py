@@ -6,11 +6,12 @@ returns a small long-format table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.dates import day_of_week
+from shelfcast.session import checkpoint_root
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -36,20 +37,53 @@ def missing_values(profile: DataFrame, only_missing: bool = True) -> DataFrame:
     return out.where(F.col("nulls") > 0) if only_missing else out
 
 
+def _ranked_values(values: DataFrame) -> DataFrame:
+    """Different values of (column_name, value) rows, each with its ``rows``, and ``up_to``, the
+    number of non-null values of its column that are not larger.
+
+    Values are counted, then dealt into ranges that are numbered on their own; only one row per
+    range and column goes through a single task.  ``total`` and ``mean`` describe the column.
+    """
+    checkpoint_root(values.sparkSession)
+    counted = (values.groupBy("column_name", "value")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("n"))
+               .repartitionByRange("column_name", "value")
+               .withColumn("range", F.spark_partition_id()).checkpoint())
+    column = Window.partitionBy("column_name")
+    ranges = (counted.groupBy("column_name", "range")
+              .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("value")).alias("sum"))
+              .select("column_name", "range", F.sum("n").over(column).alias("total"),
+                      (F.sum("n").over(column.orderBy("range")) - F.col("n")).alias("before"),
+                      F.try_divide(F.sum("sum").over(column), F.sum("n").over(column)).alias("mean")))
+    within = F.sum("n").over(Window.partitionBy("column_name", "range").orderBy("value"))
+    return (counted.join(F.broadcast(ranges), ["column_name", "range"])
+            .withColumn("up_to", F.col("before") + within))
+
+
+def _percentile(share: float) -> Column:
+    """Interpolated percentile, as an aggregate over :func:`_ranked_values`."""
+    position = (F.col("total") - 1) * share
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("up_to") > place, F.col("value")))
+
+    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    part = F.max(position - F.floor(position))
+    return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+
+
 def describe(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"),
-                 F.stddev_samp(c).alias(f"std{i}"), F.min(c).alias(f"min{i}"),
-                 F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(c).alias(f"max{i}")]
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                        F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                        F.col(f"min{i}").cast("double").alias("min"),
-                        F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                        F.col(f"q{i}")[2].alias("p75"), F.col(f"max{i}").cast("double").alias("max"))
-               for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                      for c in cols))
+    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+    found = (_ranked_values(df.select(F.inline(cells))).groupBy("column_name")
+             .agg(F.sum("n").alias("count"), F.max("mean").alias("mean"),
+                  F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std"), F.min("value").alias("min"),
+                  _percentile(0.25).alias("p25"), _percentile(0.5).alias("p50"),
+                  _percentile(0.75).alias("p75"), F.max("value").alias("max")))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)))
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -177,14 +211,8 @@ def value_range(df: DataFrame) -> DataFrame:
 
 def item_total_iqr(lines: DataFrame) -> DataFrame:
     """Quartiles and IQR of per-item total quantity."""
-    totals = lines.groupBy("item_id").agg(F.sum("quantity").alias("total"))
-    return (totals.agg(F.count(F.lit(1)).alias("items"),
-                       F.percentile("total", [0.25, 0.75]).alias("_q"))
-            .select("items", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
-                    (F.col("_q")[1] - F.col("_q")[0]).alias("iqr")))
-
-
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
-    T.StructField("data_type", T.StringType()), T.StructField("rows", T.LongType()),
-    T.StructField("non_null", T.LongType())])
+    totals = lines.groupBy("item_id").agg(F.sum("quantity").cast("double").alias("value"))
+    return (_ranked_values(totals.select(F.lit("total").alias("column_name"), "value"))
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("items"), _percentile(0.25).alias("q1"),
+                 _percentile(0.75).alias("q3"))
+            .withColumn("iqr", F.col("q3") - F.col("q1")))

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from shelfcast.operators.profile import correlation_matrix
+import numpy as np
+import pytest
+
+from shelfcast.operators.profile import correlation_matrix, describe, item_total_iqr
 from shelfcast.operators.ranking import top_items
 from shelfcast.plans.requests import decode_requests
 from shelfcast.schemas import SALES
@@ -41,3 +44,23 @@ def test_constant_column_has_no_correlation(spark):
     lines = spark.createDataFrame(rows, "date date, quantity double, price_base double, sum_total double")
     for r in correlation_matrix(lines).collect():
         assert r.corr is None or "quantity" not in (r.col_a, r.col_b)
+
+
+def test_percentiles_over_many_ranges(spark):
+    values = [float(i * i % 97) for i in range(500)] + [3.0] * 250
+    rows = [(f"i{i}", v, None) for i, v in enumerate(values)] + [("none", None, None)]
+    table = spark.createDataFrame(rows, "item_id string, quantity double, empty double")
+    quartiles = np.percentile(values, [25, 50, 75])
+    found = {r.column_name: r for r in describe(table, ["quantity", "empty"]).collect()}
+    row = found["quantity"]
+    assert row["count"] == 750 and (row.min, row.max) == (min(values), max(values))
+    assert [row.mean, row["std"], row.p25, row.p50, row.p75] == pytest.approx([np.mean(values), np.std(values, ddof=1), *quartiles])
+    assert found["empty"][1:] == (0, *[None] * 7)
+    totals = item_total_iqr(table).first()
+    assert totals["items"] == 751 and [totals.q1, totals.q3] == pytest.approx([quartiles[0], quartiles[2]])
+
+
+def test_percentiles_of_no_rows(spark):
+    table = spark.createDataFrame([], "item_id string, quantity double")
+    assert describe(table, ["quantity"]).first()[1:] == (0, *[None] * 7)
+    assert tuple(item_total_iqr(table).first()) == (0, None, None, None)

@@ -23,6 +23,8 @@ from shelfcast.llm.word_cache import WordCache, id_lists
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6    # piece types in the model file
 UNIGRAM, BPE = 1, 2                                     # model types
+WORDS_AT_ONCE = 4096
+BYTES_AT_ONCE = 4 << 20    # of texts encoded and decoded together
 
 
 @dataclass
@@ -121,7 +123,9 @@ class PieceCodec:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Words as ``_words`` gives them: after a mark, or led by a space if after none."""
         texts = [word[1:] if word[:1] == " " else MARK + word for word in words]
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's result for a word is far larger than its ids: keep few at a time.
+        return [np.asarray(e.ids, "<u4").tobytes() for at in range(0, len(texts), WORDS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
 
     def normalized(self, text: str) -> str:
         if self.charsmap:
@@ -179,7 +183,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches):
         pieces = codec(model_file)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BYTES_AT_ONCE):
                 ids, bounds = pieces.encode(part.column(part.schema.get_field_index("text")))
                 decoded = pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, id_lists(ids, bounds), decoded], names=[*part.schema.names, *added])

@@ -26,7 +26,9 @@ from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, mixed, prefix_hashes
 SKETCH_BITS = 22            # counters of shingle frequency: 16 MB whatever the corpus
 PARITY_BITS = 1024          # per document, to rule pairs out without their texts
 KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on average
-PARITY_ROWS = 32            # members whose parity bits are compared with all others at a time
+PARITY_ROWS, PARITY_COLUMNS = 32, 1024      # members whose parity bits are compared at a time
+MEMBERS_PER_GROUP = 1 << 15 # members of meetings that one group of a shuffle holds on average
+ENTRIES_AT_ONCE = 1 << 20   # index entries that a task sorts by group
 HASH_BITS = 50
 
 
@@ -110,13 +112,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[n
 def _describe(like: Similarity):
     """Rows (doc_id, n_shingles, set_a, set_b, parity) of all documents, and the task's frequency counters."""
     def run(batches):
-        counters = np.zeros(1 << SKETCH_BITS, np.int64)
+        counters = np.zeros(1 << SKETCH_BITS, np.int32)
         names = ["doc_id", "n_shingles", "set_a", "set_b", "parity", "part", "counts"]
         for batch in batches:
             for first, data, offsets in blocks(batch.column(1)):
                 hashes, ranges = shingle_sets(data, offsets, like.words)
                 met, times = np.unique(hashes >> np.uint64(HASH_BITS - SKETCH_BITS), return_counts=True)
-                counters[met.astype(np.int64)] += times
+                met = met.astype(np.int64)
+                counters[met] = np.minimum(counters[met] + times, 2**31 - 1)
                 n = len(ranges) - 1
                 digests = []
                 for salt in (1, 2):
@@ -127,7 +130,7 @@ def _describe(like: Similarity):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n).cast(pa.int64()), pa.array(np.diff(ranges)), *digests,
                                                   pa.array([row.tobytes() for row in parity], pa.binary()),
                                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
-        parts = np.split(np.minimum(counters, 2**31 - 1).astype(np.int32), 16)
+        parts = np.split(counters, 16)
         yield pa.RecordBatch.from_arrays([*(pa.nulls(16, pa.int64()) for _ in range(4)), pa.nulls(16, pa.binary()), pa.array(range(16), pa.int32()),
                                           pa.array([p.tobytes() for p in parts], pa.binary())], names=names)
     return run
@@ -170,6 +173,18 @@ def index_entries(hashes: np.ndarray, ranges: np.ndarray, chosen: np.ndarray, ba
     return keys, chosen[texts]
 
 
+def _by_group(keys: np.ndarray, ids: np.ndarray, n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Index entries as one row (group, keys, doc_ids) for each group that has any."""
+    group = ((keys >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
+    keys, ids = keys[order], ids[order]
+    for at in np.flatnonzero(np.diff(cuts)):
+        a, b = cuts[at], cuts[at + 1]
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([keys[a:b].tobytes()], pa.binary()),
+                                          pa.array([ids[a:b].tobytes()], pa.binary())], names=["group_no", "keys", "doc_ids"])
+
+
 def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_groups: int):
     """Index entries by group: rows of (group, keys, doc_ids) with many entries each."""
     def run(batches):
@@ -195,17 +210,11 @@ def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_gro
                         k, text = index_entries(hashes, ranges, np.flatnonzero(meets), band, frequency)
                         keys.append(k)
                         ids.append(own[text])
+                if sum(map(len, keys)) >= ENTRIES_AT_ONCE:
+                    yield from _by_group(np.concatenate(keys), np.concatenate(ids), n_groups)
+                    keys, ids = [], []
             if keys:
-                keys, ids = np.concatenate(keys), np.concatenate(ids)
-                group = ((keys >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
-                order = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
-                full = np.flatnonzero(np.diff(cuts))
-                keys, ids = keys[order], ids[order]
-                for at in full:
-                    a, b = cuts[at], cuts[at + 1]
-                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([keys[a:b].tobytes()], pa.binary()),
-                                                      pa.array([ids[a:b].tobytes()], pa.binary())], names=["group_no", "keys", "doc_ids"])
+                yield from _by_group(np.concatenate(keys), np.concatenate(ids), n_groups)
     return run
 
 
@@ -238,29 +247,73 @@ def _packed(batches):
                                           pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], names=["doc_id", "size", "packed"])
 
 
+def _may_reach(like: Similarity, size_a: np.ndarray, size_b: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes can be similar if at least ``differ`` shingles are in one of them only."""
+    common = np.minimum((size_a + size_b - differ) // 2, np.minimum(size_a, size_b))
+    return common * like.whole >= (size_a + size_b - common) * like.part
+
+
+def _possible(like: Similarity):
+    """Keep the pairs (a, b) that their sizes and parity bits leave possible."""
+    def run(batches):
+        for batch in batches:
+            size_a, size_b = (batch.column(i).to_numpy() for i in (2, 3))
+            bits_a, bits_b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for i in (4, 5))
+            differ = np.bitwise_count(bits_a ^ bits_b).sum(1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(_may_reach(like, size_a, size_b, differ)))
+    return run
+
+
 def _next_partners(like: Similarity, most: int):
-    """For each member of a meeting, the next partners to compare it with, ``most`` at a time.
+    """For each member of many meetings, the next partners to compare it with, ``most`` at a time.
 
     Partners have smaller ids and other components, and were not tried before.  Sizes and parity
     bits must leave the pair possible: each bit that differs stands for a shingle, at least,
-    that only one of the two sets has.
+    that only one of the two sets has.  A member with fewer partners has no others: its own id
+    then stands as the last one tried.  ``unfinished`` marks meetings that have more to compare,
+    and meetings without any partners are left out.
     """
-    def run(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by("a")
-        a, component, tried, size = (meeting[c].to_numpy() for c in ("a", "component", "tried", "n_shingles"))
-        bits = np.frombuffer(b"".join(meeting["parity"].to_pylist()), np.uint64).reshape(len(a), -1)
-        partners = []
-        for at in range(0, len(a), PARITY_ROWS):
-            rows = slice(at, at + PARITY_ROWS)
-            others = slice(0, min(at + PARITY_ROWS, len(a)))
-            both = size[rows, None] + size[others]
-            differ = np.bitwise_count(bits[rows, None] ^ bits[None, others]).sum(2, dtype=np.int64)
-            common = np.minimum((both - differ) // 2, np.minimum(size[rows, None], size[others]))
-            ok = (common * like.whole >= (both - common) * like.part) & (component[rows, None] != component[others])
-            ok &= (a[others] < a[rows, None]) & (a[others] > tried[rows, None])
-            partners += [a[np.flatnonzero(row)[:most]] for row in ok]
-        last = [found[-1] if len(found) else before for found, before in zip(partners, tried)]
-        return pa.table({"meeting": meeting["meeting"], "a": a, "tried": pa.array(last, pa.int64()), "partners": pa.array(partners, pa.list_(pa.int64()))})
+    def run(members: pa.Table) -> pa.Table:
+        members = members.sort_by([("meeting", "ascending"), ("a", "ascending")])
+        meeting, a, component, tried, size = (members[c].to_numpy() for c in ("meeting", "a", "component", "tried", "n_shingles"))
+        bits = np.frombuffer(b"".join(members["parity"].to_pylist()), np.uint64).reshape(len(a), -1)
+
+        def partners(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = [np.zeros((2, 0), np.int64)]
+            for at in range(0, len(others), PARITY_COLUMNS):
+                near = others[at:at + PARITY_COLUMNS]
+                open_ = (component[rows, None] != component[near]) & (a[near] < a[rows, None]) & (a[near] > tried[rows, None])
+                x, y = np.nonzero(open_ & _may_reach(like, size[rows, None], size[near], 0))
+                x, y = rows[x], near[y]
+                ok = _may_reach(like, size[x], size[y], np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64))
+                found.append(np.stack([x[ok], y[ok]]))
+            x, y = np.concatenate(found, axis=1)
+            order = np.argsort(x, kind="stable")
+            x, y = x[order], y[order]
+            first = np.arange(len(x)) - np.searchsorted(x, x) < most
+            return x[first], y[first]
+
+        found = [np.zeros((2, 0), np.int64)]
+        bounds = np.concatenate([[0], np.flatnonzero(meeting[1:] != meeting[:-1]) + 1, [len(a)]])
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            # Members of the largest component need no comparison with each other.
+            names, number, times = np.unique(component[low:high], return_inverse=True, return_counts=True)
+            joined = number == times.argmax()
+            others = low + np.flatnonzero(~joined)
+            for rows, columns in ((others, np.arange(low, high)), (low + np.flatnonzero(joined), others)):
+                rows = rows[tried[rows] < a[rows]]
+                found += [partners(rows[at:at + PARITY_ROWS], columns) for at in range(0, len(rows), PARITY_ROWS)]
+        x, y = np.concatenate(found, axis=1)
+        order = np.argsort(x, kind="stable")
+        x, y = x[order], y[order]
+        times = np.bincount(x, minlength=len(a))
+        ends = np.cumsum(times)
+        full = times == most
+        last = a.copy()
+        last[full] = a[y[ends[full] - 1]]
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(a[y]))
+        out = pa.table({"meeting": members["meeting"], "a": members["a"], "tried": last, "partners": lists, "unfinished": np.isin(meeting, meeting[full])})
+        return out.filter(pa.array(np.isin(meeting, meeting[x])))
     return run
 
 
@@ -323,27 +376,38 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     meetings = written(meetings.join(several, "meeting", "left_semi"), "meetings")
     facts = written(sets.select(F.col("doc_id").alias("a"), "n_shingles", "parity").dropDuplicates(["a"])
                     .join(meetings.select("a").distinct(), "a", "left_semi"), "facts")
-    state = meetings.select("meeting", "a", F.col("a").alias("component"), F.lit(-(1 << 63)).cast("long").alias("tried"))
-    links = spark.createDataFrame([], "a long, b long")
-    texts = None
-    # Each round compares every member with more partners.  Members that the found links join
-    # need no further comparison, so groups of near copies take a round or two.
-    for turn in count():
-        tried = written(state.join(facts, "a").groupBy("meeting").applyInArrow(_next_partners(like, 4 ** turn), "meeting long, a long, tried long, partners array<long>"), "tried")
+    texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary")
+                    .join(facts.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        for column in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("doc_id").alias(column), F.col("size").alias(f"size_{column}"), F.col("packed").alias(f"packed_{column}")), column)
+        return pairs.select("a", "b", "size_a", "packed_a", "size_b", "packed_b").mapInArrow(_compare(like), "a long, b long")
+
+    # First every member is compared with the first one of each meeting.  That joins most groups
+    # of near copies, however large, and no task has to hold one.
+    least = meetings.groupBy("meeting").agg(F.min("a").alias("b"))
+    pairs = meetings.join(least, "meeting").where("a > b").select("a", "b").distinct()
+    for column in ("a", "b"):
+        pairs = pairs.join(facts.select(F.col("a").alias(column), F.col("n_shingles").alias(f"n_{column}"), F.col("parity").alias(f"parity_{column}")), column)
+    pairs = pairs.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(_possible(like), "a long, b long")
+    links = written(linked(pairs), "links")
+    state = meetings.join(least, "meeting").select("meeting", "a", F.col("b").alias("tried"))
+    n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), state.count() // MEMBERS_PER_GROUP)
+    # Each round compares the members that are still apart with more partners.
+    for turn in count(1):
+        state = state.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+        state = written(state, "state")
+        apart = state.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("meeting")
+        tried = written(state.join(apart, "meeting", "left_semi").join(facts, "a").groupBy(F.pmod(F.xxhash64("meeting"), F.lit(n_groups)))
+                        .applyInArrow(_next_partners(like, 16 ** turn), "meeting long, a long, tried long, partners array<long>, unfinished boolean"), "tried")
         pairs = tried.select("a", F.explode("partners").alias("b")).distinct()
         if pairs.isEmpty():
             break
-        if texts is None:       # only members that have a partner, or are one, can need their texts
-            open_ = tried.where("size(partners) > 0").select("meeting").distinct()
-            members = tried.join(open_, "meeting", "left_semi").select(F.col("a").alias("doc_id")).distinct()
-            texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(members, "doc_id", "left_semi"), "texts")
-        for column in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("doc_id").alias(column), F.col("size").alias(f"size_{column}"), F.col("packed").alias(f"packed_{column}")), column)
-        more = pairs.select("a", "b", "size_a", "packed_a", "size_b", "packed_b").mapInArrow(_compare(like), "a long, b long")
-        links = written(links.union(more), "links")
-        state = (tried.join(tried.where("size(partners) > 0").select("meeting").distinct(), "meeting", "left_semi")
-                 .join(components(links).withColumnRenamed("id", "a"), "a", "left")
-                 .select("meeting", "a", F.coalesce("component", "a").alias("component"), "tried"))
+        links = written(links.union(linked(pairs)), "links")
+        state = tried.where("unfinished").select("meeting", "a", "tried")
+        if state.isEmpty():
+            break
 
     component = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")

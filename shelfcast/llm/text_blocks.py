@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as flat byte arrays, and words and their hashes found in them.
 
 Vectorised helpers for functions that run inside ``mapInArrow`` tasks.  A batch is cut into
-blocks of a few megabytes, so temporary arrays stay small whatever the batch holds; a single
+blocks of half a megabyte, so temporary arrays stay small whatever the batch holds; a single
 longer text forms a block of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -89,7 +89,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``length`` of them."""
-    return _powers(max(BLOCK_BYTES + 1, 1 << int(length).bit_length()))
+    return _powers(BLOCK_BYTES + 1 if length <= BLOCK_BYTES + 1 else 1 << int(length).bit_length())
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:

@@ -29,6 +29,7 @@ KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on
 PARITY_ROWS, PARITY_COLUMNS = 32, 1024      # members whose parity bits are compared at a time
 MEMBERS_PER_GROUP = 1 << 15 # members of meetings that one group of a shuffle holds on average
 ENTRIES_AT_ONCE = 1 << 20   # index entries that a task sorts by group
+KEY_BYTES = 5               # of a key within its group; entries that agree by chance are compared and told apart
 HASH_BITS = 50
 
 
@@ -173,6 +174,21 @@ def index_entries(hashes: np.ndarray, ranges: np.ndarray, chosen: np.ndarray, ba
     return keys, chosen[texts]
 
 
+def _to_planes(values: np.ndarray, width: int = 8) -> bytes:
+    """The ``width`` low bytes of 64-bit values, all first bytes before all second ones.
+
+    Small numbers leave whole runs of zeros, which the shuffle's compression takes out.
+    """
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(data: pa.Scalar, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<i8").ravel()
+
+
 def _by_group(keys: np.ndarray, ids: np.ndarray, n_groups: int) -> Iterator[pa.RecordBatch]:
     """Index entries as one row (group, keys, doc_ids) for each group that has any."""
     group = ((keys >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
@@ -181,8 +197,8 @@ def _by_group(keys: np.ndarray, ids: np.ndarray, n_groups: int) -> Iterator[pa.R
     keys, ids = keys[order], ids[order]
     for at in np.flatnonzero(np.diff(cuts)):
         a, b = cuts[at], cuts[at + 1]
-        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([keys[a:b].tobytes()], pa.binary()),
-                                          pa.array([ids[a:b].tobytes()], pa.binary())], names=["group_no", "keys", "doc_ids"])
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([_to_planes(keys[a:b], KEY_BYTES)], pa.binary()),
+                                          pa.array([_to_planes(ids[a:b])], pa.binary())], names=["group_no", "keys", "doc_ids"])
 
 
 def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_groups: int):
@@ -224,8 +240,8 @@ def _meetings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     A meeting is named by its members, so that many entries with the same ones are one meeting.
     """
     columns = [(batch.column(batch.schema.get_field_index("keys")), batch.column(batch.schema.get_field_index("doc_ids"))) for batch in batches]
-    keys = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for c, _ in columns for v in c])
-    ids = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for _, c in columns for v in c])
+    keys = np.concatenate([_from_planes(v, KEY_BYTES) for c, _ in columns for v in c])
+    ids = np.concatenate([_from_planes(v) for _, c in columns for v in c])
     order = np.argsort(keys, kind="stable")
     keys, ids = keys[order], ids[order]
     bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])

@@ -51,6 +51,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_large_group_of_copies_with_one_far_member(spark):
+    # Made-up texts: a base of 40 words, forty versions with one other last word, and one text
+    # that shares its first 30 words only, so it meets them all and is linked with none.
+    base = [f"w{i}" for i in range(40)]
+    texts = [" ".join(base[:-1] + [f"end{i}"]) for i in range(40)]
+    texts.insert(3, " ".join(base[:30] + [f"other{i}" for i in range(10)]))
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table(spark, texts)).collect()}
+    first, far = min(found), sorted(found)[3]
+    assert found == {i: far if i == far else first for i in found}
+
+
 def test_no_documents(spark):
     empty = table(spark, [])
     assert near_duplicates.group_near_duplicates(empty).count() == 0

@@ -182,10 +182,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         pieces = codec(model_file)
-        for batch in batches:
-            for part in slices(batch, "text", BYTES_AT_ONCE):
-                ids, bounds = pieces.encode(part.column(part.schema.get_field_index("text")))
-                decoded = pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, id_lists(ids, bounds), decoded], names=[*part.schema.names, *added])
+        try:
+            for batch in batches:
+                for part in slices(batch, "text", BYTES_AT_ONCE):
+                    ids, bounds = pieces.encode(part.column(part.schema.get_field_index("text")))
+                    decoded = pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+                    yield pa.RecordBatch.from_arrays([*part.columns, id_lists(ids, bounds), decoded], names=[*part.schema.names, *added])
+        finally:
+            pieces.cache.forget()       # the worker goes on to other steps, which need the memory
 
     return docs.mapInArrow(run, schema)

@@ -21,6 +21,9 @@ class WordCache:
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.known = {}
+
     def look_up(self, words: list[str]) -> list[bytes]:
         """Ids of each word."""
         found = list(map(self.known.get, words))

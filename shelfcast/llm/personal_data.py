@@ -1,19 +1,20 @@
 """Personal data in text, and the terms that would still give it away.
 
 Patterns find e-mail and network addresses, card and phone numbers.  Hiding those is not
-enough when a rare word nearby, a name or a project, occurs only with one of them: whoever
+enough when a rare word, a name or a project, occurs only in texts with one of them: whoever
 sees the word knows the address.  How much a term discloses is measured over the corpus.  The
 pointwise mutual information of term and entity, PMI(t, e) = log2 p(e|t) / p(e), is compared
-with the information in the entity itself, IC(e) = -log2 p(e).  A term whose PMI reaches a set
-share of IC discloses the entity and is reported, and replaced, with it.
+with the information in the entity itself, IC(e) = -log2 p(e), where probabilities are shares
+of texts.  A term whose PMI reaches a set share of IC discloses the entity and is reported, and
+replaced, wherever it occurs, also in texts without the entity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from shelfcast.session import output_path
+from shelfcast.llm.components import written
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Each pattern takes whole runs of its characters, so no text is scanned twice.
@@ -25,8 +26,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}{3,}"
-CONTEXT = 80            # characters on either side in which terms are looked for
-BROADCAST_TERMS = 500_000
+BROADCAST_ROWS = 500_000
 
 
 def _valid(kind: Column, found: Column) -> Column:
@@ -38,8 +38,23 @@ def _valid(kind: Column, found: Column) -> Column:
             .otherwise(F.length(digits).between(9, 15)))
 
 
+def _located(matches: DataFrame) -> DataFrame:
+    """doc_id, text_hash, kind, start, end and entity for each of the strings ``found`` in a text.
+
+    ``between`` holds the pieces of text around them, one more than there are strings.
+    """
+    gaps = F.transform("between", F.length)
+    rows = (matches.select("doc_id", "text_hash", "kind", F.posexplode(F.arrays_zip(F.col("found").alias("entity"), gaps.alias("gap"))).alias("i", "m"))
+            .select("doc_id", "text_hash", "kind", "i", "m.entity", "m.gap").where("entity IS NOT NULL")
+            .dropDuplicates(["doc_id", "text_hash", "kind", "i"]))
+    so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("i")
+    end = F.sum(F.col("gap") + F.length("entity")).over(so_far)
+    return (rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("entity"))
+            .select("doc_id", "text_hash", "kind", "start", "end", "entity"))
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, kind (its number), start, end, entity, and the text on either side.
+    """doc_id, text_hash, kind (its number), start, end and entity.
 
     Positions are in characters, ends exclusive.  Null and empty texts give no rows.  Equal
     rows of ``docs`` give one set of findings.
@@ -52,79 +67,79 @@ def find_entities(docs: DataFrame) -> DataFrame:
     per_kind = (docs.select("doc_id", "text")
                 .select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.explode(F.array_compact(F.array(*(matches(i, PATTERNS[k]) for i, k in enumerate(KINDS[:4]))))).alias("m")))
-    rows = (per_kind.select("doc_id", "text_hash", "m.kind", F.col("m.between").alias("between"), F.posexplode("m.found").alias("i", "entity"))
-            .select("doc_id", "text_hash", "kind", "i", "entity", F.length(F.get("between", F.col("i"))).alias("gap"),
-                    F.right(F.get("between", F.col("i")), F.lit(CONTEXT + 1)).alias("left"),
-                    F.left(F.get("between", F.col("i") + 1), F.lit(CONTEXT + 1)).alias("right"))
-            .dropDuplicates(["doc_id", "text_hash", "kind", "i"]))
-    so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("i")
-    end = F.sum(F.col("gap") + F.length("entity")).over(so_far)
-    return (rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("entity"))
-            .where(_valid(F.col("kind"), F.col("entity")))
-            .select("doc_id", "text_hash", "kind", "start", "end", "entity", "left", "right"))
+    return _located(per_kind.select("doc_id", "text_hash", "m.*")).where(_valid(F.col("kind"), F.col("entity")))
 
 
-def _terms(context: Column, origin: Column) -> Column:
-    """Terms of a short text with their positions, counted from ``origin``."""
-    found = F.regexp_extract_all(context, F.lit(TERM), F.lit(0))
-    between = F.split(context, TERM, -1)
+def _without_addresses(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash and text, with blanks for e-mail addresses: no other entity has letters."""
+    email = PATTERNS["email"]
+    blanked = F.zip_with(F.split("text", email, -1), F.regexp_extract_all("text", F.lit(email), F.lit(0)),
+                         lambda piece, found: F.concat(piece, F.coalesce(F.repeat(F.lit(" "), F.length(found)), F.lit(""))))
+    text = F.when(F.contains("text", F.lit("@")), F.array_join(blanked, "")).otherwise(F.col("text"))
+    return docs.where("text != ''").select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
 
-    def total(parts: Column) -> Column:
-        return F.aggregate(parts, F.lit(0), lambda n, p: n + F.length(p))
 
-    def located(term: Column, i: Column) -> Column:
-        start = origin + total(F.slice(between, 1, i + 1)) + total(F.slice(found, 1, i))
-        return F.struct(F.lower(term).alias("term"), start.alias("start"), (start + F.length(term)).alias("end"))
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
 
-    return F.transform(found, located)
 
+def _terms() -> Column:
+    """Every term of a text once."""
+    return F.explode(F.array_distinct(F.transform(_words(), F.lower))).alias("term")
 
-def _nearby_terms(entities: DataFrame) -> DataFrame:
-    # A word cut off where the context ends is no term.
-    left = F.when(F.length("left") > CONTEXT, F.regexp_replace("left", r"^\p{L}+", "")).otherwise(F.col("left"))
-    right = F.when(F.length("right") > CONTEXT, F.regexp_replace("right", r"\p{L}+$", "")).otherwise(F.col("right"))
-    found = entities.withColumn("left", left).withColumn("right", right)
-    terms = F.concat(_terms(F.col("left"), F.col("start") - F.length("left")), _terms(F.col("right"), F.col("end")))
-    return (found.select("doc_id", "text_hash", "kind", F.lower("entity").alias("entity"), F.explode(terms).alias("t"))
-            .select("doc_id", "text_hash", "kind", "entity", "t.*"))
 
+def _small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
-def disclosing_terms(docs: DataFrame, nearby: DataFrame, share: float = 0.9, least_texts: int = 3) -> DataFrame:
+
+def disclosing_terms(docs: DataFrame, entities: DataFrame, share: float = 0.9, least_texts: int = 3) -> DataFrame:
     """kind, entity and term for every term whose PMI with the entity is ``share`` of its IC or more.
 
-    Probabilities are shares of all words of ``docs``.  A term counts only if it occurs beside
-    the entity in at least ``least_texts`` different texts: fewer prove nothing.
+    A term counts only if at least ``least_texts`` different texts hold it and the entity: fewer
+    prove nothing.  So entities in fewer texts are left out from the start.
     """
-    together = (nearby.groupBy("kind", "entity", "term", "text_hash").agg(F.count("*").alias("n"))
-                .groupBy("kind", "entity", "term").agg(F.sum("n").alias("n_together"), F.count("*").alias("n_texts"))
-                .where(F.col("n_texts") >= least_texts))
-    entity_count = nearby.select("kind", "entity", "doc_id", "text_hash").distinct().groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
-    terms = together.select("term").distinct()
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    corpus = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    term_count = corpus.join(terms, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    n_words = docs.agg(F.sum(F.length("text") / 6).alias("n_words"))     # about six characters a word
-    information = -F.log2(F.col("n_entity") / F.col("n_words"))
-    given_term = F.least(F.col("n_together") / F.col("n_term"), F.lit(1.0))
-    return (together.join(entity_count, ["kind", "entity"]).join(term_count, "term").crossJoin(F.broadcast(n_words))
+    texts = _without_addresses(docs)
+    held = entities.select("text_hash", "kind", F.lower("entity").alias("entity")).distinct()
+    often = held.groupBy("kind", "entity").agg(F.count("*").alias("n")).where(F.col("n") >= least_texts)
+    held = _small(written(held.join(often, ["kind", "entity"], "left_semi"), "repeated_entities"))
+    entity_count = texts.select("text_hash").join(held, "text_hash").groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
+    together = written(texts.join(held, "text_hash", "left_semi").select("text_hash", _terms()).groupBy("text_hash", "term").agg(F.count("*").alias("n"))
+                       .join(held, "text_hash").groupBy("kind", "entity", "term")
+                       .agg(F.sum("n").alias("n_together"), F.count("*").alias("n_texts"))
+                       .where(F.col("n_texts") >= least_texts), "terms_with_entities")
+    term_count = texts.select(_terms()).join(_small(together.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    information = -F.log2(F.col("n_entity") / F.lit(texts.count()))
+    given_term = F.col("n_together") / F.col("n_term")
+    return (together.join(entity_count, ["kind", "entity"]).join(term_count, "term")
             .where(information + F.log2(given_term) >= share * information).select("kind", "entity", "term"))
 
 
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where any of ``terms`` stands as a word of its own, in the columns of ``find_entities``."""
+    texts = _without_addresses(docs)
+    words = texts.select("text_hash", F.explode(F.array_distinct(_words())).alias("word"))
+    # As spelled in the text, so that they can be looked up there again.
+    spelled = written(words.join(_small(terms), F.lower("word") == F.col("term")).select("text_hash", "word").distinct(), "disclosing_words")
+    few = spelled.count() <= BROADCAST_ROWS
+    per_text = spelled.groupBy("text_hash").agg(F.array_join(F.collect_list("word"), "|").alias("any"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("any"), F.lit(r")(?!\p{L})"))
+    return _located(texts.join(F.broadcast(per_text) if few else per_text, "text_hash")
+                    .select("doc_id", "text_hash", F.lit(KINDS.index("term")).alias("kind"),
+                            F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"), F.split("text", pattern, -1).alias("between")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, kind (name), start and end of all entities and of the terms near them that disclose them.
+    """doc_id, text_hash, kind (name), start and end of all entities and of the terms that disclose them.
 
     The entities are written below the session's shared folder first, so that the texts are
-    searched once.  ``text_hash`` is xxhash64 of the text; it tells apart rows that share an id.
+    searched for them once.  ``text_hash`` is xxhash64 of the text; it tells apart rows that
+    share an id.
     """
-    spark: SparkSession = docs.sparkSession
-    path = output_path(spark, "personal_data")
-    find_entities(docs).write.parquet(path)
-    entities = spark.read.parquet(path)
-    nearby = _nearby_terms(entities)
-    terms = nearby.join(disclosing_terms(docs, nearby), ["kind", "entity", "term"]).select("doc_id", "text_hash", F.lit(4).alias("kind"), "start", "end").distinct()
+    entities = written(find_entities(docs), "personal_data")
+    terms = written(disclosing_terms(docs, entities).select("term").distinct(), "disclosing_terms")
     names = F.array(*map(F.lit, KINDS))
-    return entities.select("doc_id", "text_hash", "kind", "start", "end").union(terms).withColumn("kind", F.get(names, F.col("kind")))
+    return (entities.union(_occurrences(docs, terms)).select("doc_id", "text_hash", "kind", "start", "end")
+            .withColumn("kind", F.get(names, F.col("kind"))))
 
 
 def sanitised(docs: DataFrame, found: DataFrame) -> DataFrame:

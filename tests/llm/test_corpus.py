@@ -117,6 +117,15 @@ def test_terms_that_disclose_an_address(spark):
     assert {texts[r.doc_id][r.start:r.end] for r in found} == {"zebulon"}
 
 
+def test_disclosing_terms_are_found_wherever_they_occur(spark):
+    # Made-up letters: the name opens them, the address ends them; one text has the name alone, twice.
+    texts = [f"Zebulon {prose(60, i)} kim@a.example" for i in range(1, 10)] + [f"{prose(30, 20)} (zebulon) {prose(9, 21)} ZEBULON's zebulons"]
+    texts += [prose(60, i) for i in range(50, 90)]
+    found = personal_data.find_personal_data(table(spark, texts)).where("kind = 'term'").collect()
+    got = sorted((r.doc_id, texts[r.doc_id][r.start:r.end]) for r in found)
+    assert got == [(i, "Zebulon") for i in range(9)] + [(9, "ZEBULON"), (9, "zebulon")]
+
+
 def test_secrets(spark):
     texts = ODD + ['é Password: "hunter22x" and AKIA' + "Q" * 16, "key " + "0f" * 12, "api_key=abc"]
     model = secret_scan.train([])

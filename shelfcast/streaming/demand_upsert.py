@@ -38,7 +38,9 @@ def merge_batch(table_path: str):
             return
         batch.write.mode("append").partitionBy("date").parquet(lines_path)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(lines_path)
-        touched = stored.join(batch.select("date").distinct(), "date", "left_semi").distinct()
+        days = batch.select(F.col("date").alias("day")).distinct()
+        # Lines without a date form a group of their own, as in daily_demand.
+        touched = stored.join(days, F.col("date").eqNullSafe(F.col("day")), "left_semi").distinct()
         (daily_demand(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch_id").parquet(table_path))
     return write

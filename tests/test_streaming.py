@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.demand import daily_demand
 from shelfcast.plans import demand, scoring
 from shelfcast.streaming import demand_upsert, requests_stream
 from tests.oracle import rows_of
@@ -49,6 +50,22 @@ def test_daily_upsert_equals_batch_across_restart(spark, small_dir, tmp_path):
     assert rows_of(got, cols) == rows_of(want, cols)
 
 
+def test_daily_upsert_keeps_lines_without_a_date(spark, small_dir, tmp_path):
+    cols = ["row_idx", "date", "item_id", "store_id", "quantity", "price_base", "loaded_at"]
+    lines = spark.read.parquet(f"{small_dir}/store_sales.parquet").select(*cols).orderBy("row_idx").limit(40)
+    # Made up for the test: every fourth line has lost its date.
+    lines = lines.withColumn("date", F.when(F.col("row_idx") % 4 != 0, F.col("date"))).withColumn("channel", F.lit("offline"))
+    assert not lines.where("date IS NULL").isEmpty()
+    write = demand_upsert.merge_batch(str(tmp_path / "daily"))
+    for batch_id in (0, 1):
+        write(lines.where(F.col("row_idx") % 8 < 4 if batch_id else F.col("row_idx") % 8 >= 4), batch_id)
+    got = demand_upsert.current_table(spark, str(tmp_path / "daily")).toPandas()
+    want = daily_demand(lines).toPandas()
+    cols = ["date", "store_id", "item_id", "quantity", "price_base"]
+    assert want["date"].isna().any()
+    assert rows_of(got, cols) == rows_of(want, cols)
+
+
 def test_request_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     staged, live = tmp_path / "staged", tmp_path / "live"
     req = spark.read.parquet(f"{small_dir}/score_requests.parquet")

@@ -214,7 +214,7 @@ def tagged_spans(model: SecretModel, data: np.ndarray, offsets: np.ndarray) -> l
 def scan(texts: pa.Array, model: SecretModel) -> list[list[tuple[int, int, int]]]:
     """Per text, (start, end, kind number) of all findings in characters, in order.
 
-    A tagged token that only repeats a pattern's finding adds nothing.
+    A tagged token adds nothing where a pattern's finding covers all of it.
     """
     texts = pc.fill_null(texts, "")
     out: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
@@ -228,7 +228,7 @@ def scan(texts: pa.Array, model: SecretModel) -> list[list[tuple[int, int, int]]
             inner = token.strip("\"'`.,;:!?()[]{}<>")
             a = before + token.index(inner)
             span = (a, a + len(inner), 3)
-            if inner and not any(x < span[1] and span[0] < y for x, y, _ in out[first + text]):
+            if inner and not any(x <= span[0] and span[1] <= y for x, y, _ in out[first + text]):
                 out[first + text].append(span)
     return [sorted(found, key=lambda f: (f[0], f[2])) for found in out]
 

@@ -136,6 +136,15 @@ def test_secrets(spark):
     assert redacted[len(ODD)] == 'é [SECRET]" and [SECRET]' and redacted[0] is None
 
 
+def test_tagged_token_that_reaches_beyond_a_pattern_is_redacted_whole(spark):
+    model = secret_scan.train([])
+    model.text[:] = np.eye(3)[secret_scan.BEGIN] * 50       # tags every token
+    texts = ["password: Tr0ub4dor&3!x", "password: Tr0ub4dor"]      # made up for the test
+    rows = secret_scan.find_secrets(table(spark, texts), model).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.secrets] for r in rows] == [[("assign", 0, 19), ("crf", 10, 23)], [("assign", 0, 19)]]
+    assert [r.text for r in secret_scan.redact_secrets(table(spark, texts), model).orderBy("doc_id").collect()] == ["[SECRET]"] * 2
+
+
 def test_field_learns_secrets():
     def text(i):
         return f"{prose(40, i)} value {random.Random(i).getrandbits(128):032x} {prose(40, -i)}"

@@ -5,7 +5,8 @@ every white-space separated token as the begin of a secret, its inside, or outsi
 at the token's shape (length, digits, capitals, signs), at the shapes and the spelling of its
 neighbours, and at how rich in digits and signs the whole text is.  It learns from tokens that
 the patterns mark in a bounded sample of documents, and so also finds secrets of the same look
-that the patterns miss.
+that the patterns miss.  The patterns' values hold no white space, so every secret it learns from
+is one token, a begin without an inside.
 """
 
 from __future__ import annotations
@@ -117,8 +118,9 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 def train(texts: list[str], epochs: int = 40, window: int = 24, rate: float = 0.05, seed: int = 5) -> SecretModel:
     """Maximise the likelihood of the patterns' tags by gradient steps over token windows.
 
-    All windows with a secret are used, and four without for each.  Without any secret the
-    model tags everything as outside.
+    All windows with a secret are used, and four without for each.  The last window of a text
+    is filled up with tokens that count for nothing.  Without any secret the model tags
+    everything as outside.
     """
     tables = [np.zeros((SHAPES + 1, 3), np.float32) for _ in range(3)] + [np.zeros((SPELLINGS + 1, 3), np.float32) for _ in range(2)] + [np.zeros((TEXT_KINDS, 3), np.float32)]
     follow = np.zeros((3, 3), np.float32)
@@ -135,30 +137,34 @@ def train(texts: list[str], epochs: int = 40, window: int = 24, rate: float = 0.
             tags[first:last] = INSIDE
             tags[first:first + 1] = BEGIN
         indexes = _indexes(ranges, *features)
-        for at in range(0, len(tags) - window + 1, window):
-            (secret if tags[at:at + window].any() else plain).append((indexes[at:at + window], tags[at:at + window]))
+        real = np.arange(-(-len(tags) // window) * window) < len(tags)
+        fill = len(real) - len(tags)
+        indexes, tags = np.pad(indexes, ((0, fill), (0, 0))), np.pad(tags, (0, fill))
+        for at in range(0, len(tags), window):
+            (secret if tags[at:at + window].any() else plain).append((indexes[at:at + window], tags[at:at + window], real[at:at + window]))
     if not secret:
         tables[5][:, OUTSIDE] = 50
         return SecretModel(np.stack(tables[:3]), np.stack(tables[3:5]), tables[5], follow)
     chosen = secret + [plain[i] for i in rng.permutation(len(plain))[:4 * len(secret)]]
-    x, y = np.stack([c[0] for c in chosen]), np.stack([c[1] for c in chosen])
+    x, y, used = (np.stack(part) for part in zip(*chosen))
     squares = [np.full_like(t, 1e-6) for t in [*tables, follow]]
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
-            idx, tags = x[rows], y[rows]
+            idx, tags, real = x[rows], y[rows], used[rows]
             n = len(rows)
             e = sum(table[idx[:, :, k]] for k, table in enumerate(tables))
             forward, backward = np.zeros_like(e), np.zeros_like(e)
             forward[:, 0] = e[:, 0]
             for t in range(1, window):
-                forward[:, t] = e[:, t] + _log_sum(forward[:, t - 1, :, None] + follow, 1)
+                forward[:, t] = np.where(real[:, t, None], e[:, t] + _log_sum(forward[:, t - 1, :, None] + follow, 1), forward[:, t - 1])
             for t in range(window - 2, -1, -1):
-                backward[:, t] = _log_sum(follow + (e[:, t + 1] + backward[:, t + 1])[:, None], 2)
+                backward[:, t] = np.where(real[:, t + 1, None], _log_sum(follow + (e[:, t + 1] + backward[:, t + 1])[:, None], 2), 0)
             total = _log_sum(forward[:, -1], 1)
             error = np.exp(forward + backward - total[:, None, None])
             error[np.arange(n)[:, None], np.arange(window), tags] -= 1
-            pairs = np.exp(forward[:, :-1, :, None] + follow + (e[:, 1:] + backward[:, 1:])[:, :, None] - total[:, None, None, None]).sum((0, 1))
-            np.subtract.at(pairs, (tags[:, :-1], tags[:, 1:]), 1)
+            error[~real] = 0
+            pairs = np.exp(forward[:, :-1, :, None] + follow + (e[:, 1:] + backward[:, 1:])[:, :, None] - total[:, None, None, None])[real[:, 1:]].sum(0)
+            np.subtract.at(pairs, (tags[:, :-1][real[:, 1:]], tags[:, 1:][real[:, 1:]]), 1)
             grads = []
             for k, table in enumerate(tables):
                 flat = idx[:, :, k].ravel()

@@ -145,9 +145,10 @@ def test_tagged_token_that_reaches_beyond_a_pattern_is_redacted_whole(spark):
     assert [r.text for r in secret_scan.redact_secrets(table(spark, texts), model).orderBy("doc_id").collect()] == ["[SECRET]"] * 2
 
 
-def test_field_learns_secrets():
+@pytest.mark.parametrize("n", [40, 5])      # words on either side: several windows, or less than one
+def test_field_learns_secrets(n):
     def text(i):
-        return f"{prose(40, i)} value {random.Random(i).getrandbits(128):032x} {prose(40, -i)}"
+        return f"{prose(n, i)} value {random.Random(i).getrandbits(128):032x} {prose(n, -i)}"
 
     model = secret_scan.train([text(i) for i in range(1, 120)])
     import pyarrow as pa

@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
-                           quality_classifier, repeated_spans, secret_scan, token_files)
+from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, near_vectors, nearest_neighbours, personal_data,
+                           piece_codec, quality_classifier, repeated_spans, secret_scan, spelling_variants, token_files, vector_codes)
 from shelfcast.llm.samples import id_remainder
+from shelfcast.llm.scratch import Scratch
 from shelfcast.session import output_path
 
+MOST_BROADCAST_ROWS = 100_000
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -45,7 +48,10 @@ def _span_digest(docs: DataFrame, spans, kinds: tuple[str, ...]) -> DataFrame:
 
     spans = F.sort_array(spans)
     base = F.filter(spans, lambda s: s["kind"] < len(kinds) - 1)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(kinds[:-1])]
+    def count(number: int):
+        return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(kinds[:-1])]
     return docs.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
@@ -105,3 +111,27 @@ def nearest_neighbours_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier ones hold."""
     return repeated_spans.cut_repeated(read(spark, data_dir, "documents"))
+
+
+def vector_codes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight codebook entries for every vector, what that loses, and what it loses per label."""
+    coded, books = vector_codes.encode_vectors(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    code = F.concat_ws("", F.transform("entry", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")))
+    coded = Scratch(spark, "vector_codes").write(coded.select("vec_id", code.alias("code"), "error", "label"))
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    if coded.agg(F.approx_count_distinct("label")).first()[0] <= MOST_BROADCAST_ROWS:
+        per_label = F.broadcast(per_label)
+    return (coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")))
+
+
+def spelling_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words of all documents, some misspelt on purpose, with the form each stands for."""
+    counts = spelling_variants.word_counts(read(spark, data_dir, "documents"), noise=199)
+    return spelling_variants.group_variants(counts)
+
+
+def near_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more; the first of each group is kept."""
+    found = near_vectors.group_near_vectors(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

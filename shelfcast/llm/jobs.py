@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, near_vectors, nearest_neighbours, personal_data,
-                           piece_codec, quality_classifier, repeated_spans, secret_scan, spelling_variants, token_files, vector_codes)
+                           piece_codec, quality_classifier, repeated_spans, secret_scan, token_files, vector_codes)
 from shelfcast.llm.samples import id_remainder
 from shelfcast.llm.scratch import Scratch
 from shelfcast.session import output_path
@@ -125,12 +125,6 @@ def vector_codes_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")))
 
 
-def spelling_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent words of all documents, some misspelt on purpose, with the form each stands for."""
-    counts = spelling_variants.word_counts(read(spark, data_dir, "documents"), noise=199)
-    return spelling_variants.group_variants(counts)
-
-
 def near_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more; the first of each group is kept."""
     found = near_vectors.group_near_vectors(read(spark, data_dir, "embeddings"), "vec_id", "embedding")

@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfcast.llm.components import components, written
+from shelfcast.llm.components import components
+from shelfcast.llm.scratch import Scratch
 from shelfcast.llm.text_blocks import LOWER, SPACE, blocks, mixed, prefix_hashes, range_hashes, words
 
 SKETCH_BITS = 22            # counters of shingle frequency: 16 MB whatever the corpus
@@ -369,8 +370,9 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     document.  Steps hand over tables below the session's shared folder.
     """
     spark = docs.sparkSession
+    scratch = Scratch(spark, "near_duplicates")
     docs = docs.select("doc_id", "text")
-    described = written(docs.mapInArrow(_describe(like), "doc_id long, n_shingles long, set_a long, set_b long, parity binary, part int, counts binary"), "sets")
+    described = scratch.write(docs.mapInArrow(_describe(like), "doc_id long, n_shingles long, set_a long, set_b long, parity binary, part int, counts binary"))
     sets = described.where("part IS NULL").select("doc_id", "n_shingles", "set_a", "set_b", "parity")
     counters = (described.where("part IS NOT NULL").select("part", "counts").groupBy("part")
                 .applyInArrow(_add_counters, "part int, counts binary").orderBy("part").collect())
@@ -378,22 +380,23 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     total, largest = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     n_groups = min(1 << 20, max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // KEYS_PER_GROUP))
 
-    met = written(docs.mapInArrow(_index(like, frequency, bands(largest or 0, like), n_groups), "group_no int, keys binary, doc_ids binary")
-                  .groupBy("group_no").applyInArrow(_meetings, "meeting long, a long").distinct(), "meetings")
+    met = scratch.write(docs.mapInArrow(_index(like, frequency, bands(largest or 0, like), n_groups), "group_no int, keys binary, doc_ids binary")
+                  .groupBy("group_no").applyInArrow(_meetings, "meeting long, a long").distinct())
 
     # Copies of one set are linked as they are; from here on the first of them stands for all.
     first = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")))
-    copies = written(sets.join(first, ["set_a", "set_b", "n_shingles"]).where("doc_id > first").select("doc_id", "first").distinct(), "copies")
+    copies = scratch.write(sets.join(first, ["set_a", "set_b", "n_shingles"]).where("doc_id > first").select("doc_id", "first").distinct())
 
     meetings = (met.join(copies.withColumnRenamed("doc_id", "a"), "a", "left").select("meeting", F.coalesce("first", "a").alias("a")).distinct())
     several = meetings.groupBy("meeting").agg(F.count("*").alias("n"), F.sum(F.xxhash64("a") % (1 << 40)).alias("sum"), F.min("a").alias("least"))
     # Without their copies, many meetings have the same members: one of each is enough.
     several = several.where("n > 1").groupBy("n", "sum", "least").agg(F.min("meeting").alias("meeting")).select("meeting")
-    meetings = written(meetings.join(several, "meeting", "left_semi"), "meetings")
-    facts = written(sets.select(F.col("doc_id").alias("a"), "n_shingles", "parity").dropDuplicates(["a"])
-                    .join(meetings.select("a").distinct(), "a", "left_semi"), "facts")
-    texts = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary")
-                    .join(facts.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"), "texts")
+    meetings = scratch.write(meetings.join(several, "meeting", "left_semi"))
+    scratch.drop(met)
+    facts = scratch.write(sets.select(F.col("doc_id").alias("a"), "n_shingles", "parity").dropDuplicates(["a"])
+                          .join(meetings.select("a").distinct(), "a", "left_semi"))
+    texts = scratch.write(docs.mapInArrow(_packed, "doc_id long, size long, packed binary")
+                          .join(facts.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         for column in ("a", "b"):
@@ -407,25 +410,31 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     for column in ("a", "b"):
         pairs = pairs.join(facts.select(F.col("a").alias(column), F.col("n_shingles").alias(f"n_{column}"), F.col("parity").alias(f"parity_{column}")), column)
     pairs = pairs.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(_possible(like), "a long, b long")
-    links = written(linked(pairs), "links")
+    links = scratch.write(linked(pairs))
     state = meetings.join(least, "meeting").select("meeting", "a", F.col("b").alias("tried"))
     n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), state.count() // MEMBERS_PER_GROUP)
     # Each round compares the members that are still apart with more partners.
+    tried = None
     for turn in count(1):
         state = state.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-        state = written(state, "state")
+        state = scratch.write(state)
+        if tried is not None:
+            scratch.drop(tried)
         apart = state.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("meeting")
-        tried = written(state.join(apart, "meeting", "left_semi").join(facts, "a").groupBy(F.pmod(F.xxhash64("meeting"), F.lit(n_groups)))
-                        .applyInArrow(_next_partners(like, 16 ** turn), "meeting long, a long, tried long, partners array<long>, unfinished boolean"), "tried")
+        tried = scratch.write(state.join(apart, "meeting", "left_semi").join(facts, "a").groupBy(F.pmod(F.xxhash64("meeting"), F.lit(n_groups)))
+                              .applyInArrow(_next_partners(like, 16 ** turn), "meeting long, a long, tried long, partners array<long>, unfinished boolean"))
+        scratch.drop(state)
         pairs = tried.select("a", F.explode("partners").alias("b")).distinct()
         if pairs.isEmpty():
             break
-        links = written(links.union(linked(pairs)), "links")
+        links, before = scratch.write(links.union(linked(pairs))), links
+        scratch.drop(before)
         state = tried.where("unfinished").select("meeting", "a", "tried")
         if state.isEmpty():
             break
 
     component = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
+    scratch.drop(links, copies, meetings, facts, texts, tried)
     return (sets.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 

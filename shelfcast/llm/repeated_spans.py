@@ -23,8 +23,9 @@ from shelfcast.llm.text_blocks import blocks, mixed, prefix_hashes, range_hashes
 LENGTH = 50
 ANCHOR = 18                     # bytes of an anchor
 REACH = LENGTH - ANCHOR         # a repeated string starts at most so far before its anchor
-POSITION_BITS = 28              # texts are handled in blocks shorter than 2**28 bytes
+POSITION_BITS = 28              # texts must be shorter than 2**28 bytes
 ENTRIES_PER_GROUP = 1 << 20
+RECORD_SIZE = 5                 # of an anchor with the bytes around it, in index entries
 RECORDS_AT_ONCE = 20_000        # anchors whose surroundings are compared at a time
 TEXTS_AT_ONCE = 1_000
 
@@ -34,6 +35,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(data) - ANCHOR + 1
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    if len(data) >= 1 << POSITION_BITS:
+        raise ValueError(f"a text of {len(data)} bytes is too long; texts must be shorter than {1 << POSITION_BITS}")
     at = np.arange(n)
     hashes = range_hashes(prefix_hashes(data), at, at + ANCHOR)
     low = np.uint64((1 << POSITION_BITS) - 1)
@@ -197,18 +200,31 @@ def repeated(ids, before, lengths, data) -> tuple[np.ndarray, np.ndarray]:
     offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at = bounds[:-1][record] + offset
     value = range_hashes(prefix, at, at + LENGTH)
-    order = np.lexsort((ids[record], value))
-    value, at, record, offset = value[order], at[order], record[order], offset[order]
-    first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, np.int64)
-    leader = np.repeat(first, np.diff(np.concatenate([first, [len(value)]])))
-    hit = np.flatnonzero(ids[record] > ids[record[leader]])
-    for part in np.array_split(hit, len(hit) // 100_000 + 1):       # equal hashes may still differ in bytes
-        same = (data[at[part][:, None] + np.arange(LENGTH)] == data[at[leader[part]][:, None] + np.arange(LENGTH)]).all(1)
-        if not same.all():
-            raise ArithmeticError("two different strings share a 64-bit hash; choose another hash base")
+    order, leader = _earliest(value, ids[record])
+    hit = order[ids[record[order]] > ids[record[leader]]]
+    first = np.empty(len(order), np.int64)
+    first[order] = leader
+    for part in np.array_split(hit, len(hit) // 100_000 + 1):
+        if (_strings(data, at[part]) != _strings(data, at[first[part]])).any():
+            # Different strings share a hash: number them by their bytes instead.
+            _, value = np.unique(_strings(data, at), return_inverse=True)
+            order, leader = _earliest(value, ids[record])
+            hit = order[ids[record[order]] > ids[record[leader]]]
+            break
     return record[hit], offset[hit]
 
 
+def _strings(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data[at[:, None] + np.arange(LENGTH)]).view(f"V{LENGTH}").ravel()
+
+
+def _earliest(value: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in the order of their values, and for each of them the row with its value and the smallest id."""
+    order = np.lexsort((ids, value))
+    first = np.flatnonzero(np.concatenate([[True], value[order][1:] != value[order][:-1]])) if len(value) else np.zeros(0, np.int64)
+    return order, order[np.repeat(first, np.diff(np.concatenate([first, [len(value)]])))]
+
+
 def _compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [[] for _ in range(6)]
     for batch in batches:
@@ -277,7 +293,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = (shared.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"), F.collect_list("hashes").alias("hashes"))
               .join(copies.select("doc_id"), "doc_id", "left_anti"))
     around = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
-                     .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(n_groups), FIELDS), "surroundings")
+                     .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(RECORD_SIZE * n_groups), FIELDS), "surroundings")
     compared = around.where("group_no IS NOT NULL").groupBy("group_no").applyInArrow(_compare, "doc_id long, start long, end long")
     return (compared.union(around.where("group_no IS NULL").select("doc_id", "start", "end"))
             .union(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))

@@ -11,7 +11,6 @@ The upper levels of the trees deal the words to tasks, so no task holds all of t
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -32,12 +31,6 @@ CELL_WORDS = 16_384         # words of one length that a task searches, on avera
 LEAF_WORDS = 48
 
 
-def misspelt(word: bytes, h: int) -> bytes:
-    """``word`` without the letter that the number ``h`` points at."""
-    at = h % len(word)
-    return word[:at] + word[at + 1:]
-
-
 def _pieces(text: str) -> Iterator[list[bytes]]:
     """The words of a text, some at a time."""
     start = 0
@@ -52,39 +45,29 @@ def _pieces(text: str) -> Iterator[list[bytes]]:
         start = end
 
 
-def _count_words(noise: int | None):
-    def run(batches):
-        total: Counter[bytes] = Counter()
+def _count_words(batches):
+    total: Counter[bytes] = Counter()
 
-        def counted():
-            words = pa.array([word.decode("latin-1") for word in total], pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(list(total.values()), pa.int64())], names=["word", "n"])
+    def counted():
+        words = pa.array([word.decode("latin-1") for word in total], pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(list(total.values()), pa.int64())], names=["word", "n"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                prefix = zlib.crc32(f"{doc_id}:".encode())
-                for words in _pieces(text.as_py() or ""):
-                    if not noise:
-                        total.update(words)
-                        continue
-                    for word, n in Counter(words).items():
-                        h = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), prefix)
-                        total[misspelt(word, h) if h % noise == 0 else word] += n
-                    if len(total) > WORDS_AT_ONCE:
-                        yield counted()
-                        total.clear()
-        yield counted()
-    return run
+    for batch in batches:
+        for text in batch.column(0):
+            for words in _pieces(text.as_py()):
+                total.update(words)
+                if len(total) > WORDS_AT_ONCE:
+                    yield counted()
+                    total.clear()
+    yield counted()
 
 
-def word_counts(docs: DataFrame, noise: int | None = None) -> DataFrame:
-    """word and n, its occurrences in all texts.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word and n, its occurrences in the column ``text`` of all rows; null texts have no words.
 
-    Words are runs of the letters A to Z and U+00C0 to U+00FF, with A to Z in lower case.  With
-    ``noise``, one in so many pairs of a document and a word, chosen by a hash of both, loses a
-    letter: a corpus with known misspellings, to measure how well they are found.
+    Words are runs of the letters A to Z and U+00C0 to U+00FF, with A to Z in lower case.
     """
-    return (docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(_count_words(noise), "word string, n long")
+    return (docs.select("text").where("text IS NOT NULL").mapInArrow(_count_words, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 

@@ -32,6 +32,9 @@ FILE_OPTIONS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.diction
 FILE_SCHEMA = "file_no int, doc_id long, first_token long, n_tokens long, ids array<int>"
 
 
+TEXTS_AT_ONCE = 64
+BYTES_AT_ONCE = 4 << 20
+
 # Letters, then perhaps marks, then perhaps a line break and the same again: the tokenizer's
 # word pattern always separates these parts.
 PARTS = re.compile(r"( ?[^\W\d_]+)([.,;:!?]*)(?:(\n)([^\W\d_]+)([.,;:!?]*))?")
@@ -51,7 +54,9 @@ class ByteEncoder:
         self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's result for a text is far larger than its ids: keep few at a time.
+        return [np.asarray(e.ids, "<u4").tobytes() for at in range(0, len(texts), TEXTS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Parts without white space go in lines of one text: a call costs more than a part."""
@@ -114,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def run(batches):
         file_no, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BYTES_AT_ONCE):
                 ids, bounds = encode_texts(part.column(1), tokenizer_file)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

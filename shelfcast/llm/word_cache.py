@@ -13,16 +13,20 @@ import numpy as np
 import pyarrow as pa
 
 
+ENTRY_BYTES = 200           # of a dictionary entry with two short values
+
+
 class WordCache:
-    """Ids of words as little-endian 32-bit bytes; memory is bounded by ``limit`` words."""
+    """Ids of words as little-endian 32-bit bytes; it keeps about ``limit`` bytes."""
 
-    def __init__(self, encode_batch: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+    def __init__(self, encode_batch: Callable[[list[str]], list[bytes]], limit: int = 80 << 20):
         self.encode_batch = encode_batch
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
     def forget(self) -> None:
-        self.known = {}
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def look_up(self, words: list[str]) -> list[bytes]:
         """Ids of each word."""
@@ -32,8 +36,10 @@ class WordCache:
             unseen = [words[i] for i in places]
             for i, ids in zip(places, new := self.encode_batch(unseen)):
                 found[i] = ids
-            if len(self.known) + len(new) <= self.limit:
+            size = ENTRY_BYTES * len(new) + sum(map(len, unseen)) + sum(map(len, new))
+            if self.size + size <= self.limit:
                 self.known.update(zip(unseen, new))
+                self.size += size
         return found
 
     def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

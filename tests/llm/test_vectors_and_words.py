@@ -5,7 +5,6 @@ All vectors and texts are made up for the tests.
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -132,14 +131,9 @@ def test_spelling_variants_match_all_pairs(spark, monkeypatch, cell_words):
     texts = [" ".join(pick.choices(words, weights=[1 / (i + 1) for i in range(len(words))], k=300)) for _ in range(60)]
     texts += [None, "", "1234 !", "aaaaaa,aaaaaa aaaaaabĀaaaaaab" * 9, "x" * 2_500_000 + " straße" * 9, "\U0001F600straße" * 5, " ".join(words[-2:] * 5),
               "kettle " * 200 + "kettlo " * 30 + "kettlos " * 6]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "straße", 2)], "doc_id long, text string, n int")
-    counts = Counter()
-    for i, text in [*enumerate(texts), (None, "straße")]:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
-            h = zlib.crc32(f"{i}:{run}".encode())
-            counts[run[:h % len(run)] + run[h % len(run) + 1:] if h % 19 == 0 else run] += 1
-    found = spelling_variants.group_variants(spelling_variants.word_counts(docs, noise=19))
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
+    counts = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), run) for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
+    found = spelling_variants.group_variants(spelling_variants.word_counts(docs))
     assert found.columns == ["word", "form", "root", "n", "n_near", "form_n"]
     expected = plain_variants(counts)
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected

@@ -17,7 +17,7 @@ from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.metrics import regression_metrics
 from shelfcast.plans.common import (GRID_SQL, LINES_SQL, OFFLINE_LINES_SQL, grid_month_start,
                                     history_end, lines, parsed_grid)
-from shelfcast.schemas import SERIES_KEY
+from shelfcast.schemas import DAY_KEY, SERIES_KEY
 from shelfcast.session import output_path
 from shelfcast.sources.sinks import read_forecast, verify_written, write_csv, write_forecast
 from shelfcast.sources.tables import read_table
@@ -291,35 +291,42 @@ SELECT 'month_profile', count(*), sqrt(avg((f_profile - label) ^ 2)),
        1 - sum((f_profile - label) ^ 2) / sum((label - mu) ^ 2) FROM p, s"""
 
 
-def rolling_backtest(sales_lines: DataFrame, cutoffs: list[dt.date],
-                     months: int = WINDOW_MONTHS) -> DataFrame:
-    """Mean-baseline RMSE and MAE per cutoff, all cutoffs in one job.
+def rolling_forecasts(sales_lines: DataFrame, cutoffs: list[dt.date],
+                      months: int = WINDOW_MONTHS) -> DataFrame:
+    """Daily demand of the month after each cutoff (``label``) with its mean baseline
+    (``prediction``), all cutoffs in one job.
 
     Each line is matched to the cutoffs whose window holds it through a join with the small
     literal cutoff table (at most ``len(cutoffs)`` copies per line), so levels for every
-    cutoff come out of one grouped aggregate.
+    cutoff come out of one grouped aggregate.  The windows' common range is a literal filter,
+    which reaches the scan.
     """
     spark = sales_lines.sparkSession
     rows = [F.struct(F.lit(c).alias("cutoff"), F.lit(add_months(c, -months)).alias("w_start"))
             for c in cutoffs]
     cut = F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
-    levels = (sales_lines.join(cut, (F.col("date") >= F.col("w_start")) & (F.col("date") < F.col("cutoff")))
+    first, last, end = min(cutoffs), max(cutoffs), add_months(max(cutoffs), 1)
+    history = sales_lines.where((F.col("date") >= F.lit(add_months(first, -months))) & (F.col("date") < F.lit(last)))
+    levels = (history.join(cut, (F.col("date") >= F.col("w_start")) & (F.col("date") < F.col("cutoff")))
               .groupBy("cutoff", *SERIES_KEY).agg(F.avg("quantity").alias("level")))
-    first, end = min(cutoffs), add_months(max(cutoffs), 1)
     recent = sales_lines.where((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(end)))
     actuals = (daily_demand(recent, None).withColumn("cutoff", F.trunc("date", "month"))
                .join(F.broadcast(cut.select("cutoff")), "cutoff"))
-    scored = (actuals.join(levels, ["cutoff", *SERIES_KEY], "left")
-              .select("cutoff", F.col("quantity").alias("label"),
-                      F.coalesce("level", F.lit(0.0)).alias("prediction")))
-    return regression_metrics(scored, group_by=["cutoff"]).select("cutoff", "rows", "rmse", "mae")
+    return (actuals.join(levels, ["cutoff", *SERIES_KEY], "left")
+            .select("cutoff", *DAY_KEY, F.col("quantity").alias("label"),
+                    F.coalesce("level", F.lit(0.0)).alias("prediction")))
+
+
+def last_cutoffs(spark: SparkSession, data_dir: str, n: int = 3) -> list[dt.date]:
+    """First days of the last ``n`` history months."""
+    last_month = history_end(spark, data_dir).replace(day=1)
+    return [add_months(last_month, -k) for k in reversed(range(n))]
 
 
 def rolling_backtest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-origin backtest of the mean baseline over the last three history months."""
-    last_month = history_end(spark, data_dir).replace(day=1)
-    cutoffs = [add_months(last_month, -k) for k in (2, 1, 0)]
-    return rolling_backtest(lines(spark, data_dir, SERIES_LINE_COLUMNS), cutoffs)
+    scored = rolling_forecasts(lines(spark, data_dir, SERIES_LINE_COLUMNS), last_cutoffs(spark, data_dir))
+    return regression_metrics(scored, group_by=["cutoff"]).select("cutoff", "rows", "rmse", "mae")
 
 
 ROLLING_BACKTEST_BASELINES_SQL = f"""WITH {LINES_SQL},

@@ -8,6 +8,7 @@ case in local tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -78,7 +79,7 @@ def output_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """
     base = "/".join([checkpoint_root(spark), "shelfcast", *parts])
     if fresh:
-        base = f"{base}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        base = f"{base}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"       # names sort by time
     return base
 
 
@@ -94,6 +95,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and change times of all files below ``path``."""
+    hadoop_path, fs = _filesystem(spark, path)
+    found, files = [], fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern under which a stream finds a table, stored as a file or a folder."""
     hadoop_path, fs = _filesystem(spark, f"{data_dir}/{name}.parquet")

@@ -1,12 +1,11 @@
 """Daily demand kept current while sales lines stream in.
 
 Lines of both channels are read as streams, in any order and however late.  Each micro-batch
-appends its lines to a table partitioned by date, and computes the days it touched again from
-all their lines.  Copies of a line are identical rows of one day, so they are removed there and
-no state outlives a batch.  A batch replayed after a failure only adds such copies.
-
-The days' new rows go to a change log tagged with the batch id; the current table is the newest
-version of every key.
+appends its lines to a table partitioned by date, computes the days it touched again from all
+their lines, and replaces those days in the daily table; other days are neither read nor
+written.  Copies of a line are identical rows of one day, so they are removed there and no
+state outlives a batch.  A batch replayed after a failure adds such copies and replaces the
+same days again.
 """
 
 from __future__ import annotations
@@ -30,29 +29,30 @@ def sales_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
 
 
 def merge_batch(table_path: str):
-    """foreachBatch writer: store the batch's lines and recompute the days they belong to."""
+    """foreachBatch writer: store the batch's lines and replace the days they belong to."""
     lines_path = f"{table_path}_lines"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # Days are few, and as literals they leave all other partitions unread.
+        days = [row.date for row in batch.select("date").distinct().collect()]
+        if not days:
             return
-        batch.write.mode("append").partitionBy("date").parquet(lines_path)
+        # Rebalanced by date, small days get one file each, and large ones are split.
+        batch.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(lines_path)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(lines_path)
-        days = batch.select(F.col("date").alias("day")).distinct()
         # Lines without a date form a group of their own, as in daily_demand.
-        touched = stored.join(days, F.col("date").eqNullSafe(F.col("day")), "left_semi").distinct()
-        (daily_demand(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(table_path))
+        touched = F.col("date").isin([day for day in days if day is not None])
+        if None in days:
+            touched = touched | F.col("date").isNull()
+        (daily_demand(stored.where(touched).distinct()).hint("rebalance", "date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path))
     return write
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of each (date, store, item) row in the change log."""
-    log = spark.read.parquet(table_path)
-    newest = F.max_by(F.struct("quantity", "price_base"), F.col("batch_id"))
-    return (log.groupBy(*DAY_KEY).agg(newest.alias("_v"))
-            .select(*DAY_KEY, F.col("_v.quantity").alias("quantity"),
-                    F.col("_v.price_base").alias("price_base")))
+    """The daily table, one row per (date, store, item)."""
+    schema = "store_id string, item_id string, quantity double, price_base double, date date"
+    return spark.read.schema(schema).parquet(table_path).select(*DAY_KEY, "quantity", "price_base")
 
 
 def start_upsert(spark: SparkSession, sources: dict[str, tuple[str, str | None]], table_path: str,

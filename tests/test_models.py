@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shelfcast.operators.models import best_round
+from shelfcast.operators.metrics import regression_metrics
+from shelfcast.operators.models import best_round, boosted_trees, data_fingerprint, depth_for_leaves, random_forest
 from shelfcast.plans import enriched, forest, priced, seasonal, stats_boosting
 from shelfcast.plans.baselines import forecast_mean_baseline
 from tests.planted import write_planted_tables
@@ -118,3 +119,27 @@ def test_routing_thresholds_and_fallback(spark, planted_dir):
     seasonal_rows = routed[routed["method"] == "seasonal"]
     assert seasonal_rows["quantity"].notna().all() and (seasonal_rows["quantity"] >= 0).all()
     assert len(out) == len(grid)
+
+
+def test_priced_models_beat_the_mean_on_their_training_rows(spark, data_root):
+    # The given tables hold rare wholesale days, which dominate the other parts.
+    rows = priced.priced_training_rows(spark, os.path.join(data_root, "sf0.001")).where("split = 'train'").persist()
+    for learner in (random_forest(**priced.PRICED_FOREST | {"num_trees": 20}), boosted_trees(**priced.PRICED_BOOSTED | {"rounds": 10})):
+        model = priced.fit_on_ranks(learner, rows)
+        scored = model.transform(rows)
+        assert scored.first()["features"].size < 20
+        assert regression_metrics(scored).first()["r2"] >= 0
+
+
+def test_limits_of_searched_trees():
+    assert [depth_for_leaves(n) for n in (20, 31, 32, 61)] == [4, 4, 5, 5]
+    assert [priced.least_leaf(n) for n in (2, 5, 10)] == [2, 3, 5]
+
+
+def test_changed_files_get_another_model(spark, tmp_path):
+    table = str(tmp_path / "store_sales.parquet")
+    spark.range(3).write.parquet(table)
+    before = data_fingerprint(spark, str(tmp_path), ["store_sales"])
+    assert before == data_fingerprint(spark, str(tmp_path), ["store_sales"])
+    spark.range(1).write.mode("append").parquet(table)
+    assert before != data_fingerprint(spark, str(tmp_path), ["store_sales"])

@@ -81,3 +81,18 @@ def test_request_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     cols = ["request_id", "status", "error", "predicted_quantity"]
     assert got["request_id"].is_unique
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_a_late_line_rewrites_only_its_own_day(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/store_sales.parquet").withColumn("channel", F.lit("offline"))
+    first, second = [row.date for row in lines.select("date").distinct().orderBy("date").limit(2).collect()]
+    write = demand_upsert.merge_batch(str(tmp_path / "daily"))
+
+    def files():
+        return {day: sorted(os.listdir(tmp_path / "daily" / f"date={day}")) for day in (first, second)}
+
+    write(lines.where(F.col("date") <= F.lit(second)), 0)
+    before = files()
+    write(lines.where(F.col("date") == F.lit(second)).limit(1).withColumn("row_idx", F.lit(-1).cast("long")), 1)
+    after = files()
+    assert after[first] == before[first] and after[second] != before[second]

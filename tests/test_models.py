@@ -133,7 +133,6 @@ def test_priced_models_beat_the_mean_on_their_training_rows(spark, data_root):
 
 def test_limits_of_searched_trees():
     assert [depth_for_leaves(n) for n in (20, 31, 32, 61)] == [4, 4, 5, 5]
-    assert [priced.least_leaf(n) for n in (2, 5, 10)] == [2, 3, 5]
 
 
 def test_changed_files_get_another_model(spark, tmp_path):

@@ -114,14 +114,18 @@ SELECT store_id, item_id, avg(quantity) AS monthly_avg FROM lines
 WHERE date BETWEEN DATE '2024-06-01' AND DATE '2025-03-31' GROUP BY 1, 2"""
 
 
-def month_profile_levels(sales_lines: DataFrame) -> DataFrame:
-    """One row per series: its mean quantity per month of year (a map of at most twelve
-    entries) and the unweighted mean of those monthly means."""
-    per_month = (sales_lines.groupBy(*SERIES_KEY, F.month("date").alias("month"))
-                 .agg(F.avg("quantity").alias("m_mean")))
+def profile_rows(per_month: DataFrame, *extra: Column) -> DataFrame:
+    """One row per series from its mean per month of year (``m_mean``): a map of at most twelve
+    entries and their unweighted mean."""
     return per_month.groupBy(*SERIES_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("month", "m_mean"))).alias("by_month"),
-        F.avg("m_mean").alias("o_mean"))
+        F.avg("m_mean").alias("o_mean"), *extra)
+
+
+def month_profile_levels(sales_lines: DataFrame) -> DataFrame:
+    """One row per series: its mean quantity per month of year and the mean of those means."""
+    return profile_rows(sales_lines.groupBy(*SERIES_KEY, F.month("date").alias("month"))
+                        .agg(F.avg("quantity").alias("m_mean")))
 
 
 def profile_value(month: Column) -> Column:
@@ -237,34 +241,43 @@ SELECT row_id, item_id, store_id, date, year(date)::INT AS year, month(date)::IN
 # ------------------------------------------------------------------------ backtests
 
 
-def _profile_forecast(history: DataFrame, target: DataFrame) -> DataFrame:
-    """Month-profile value for target rows (with ``date``), 0 for series without history."""
-    joined = target.join(month_profile_levels(history), SERIES_KEY, "left")
-    return (joined.withColumn("prediction", F.coalesce(clip_lower(profile_value(F.month("date")), 0.0),
-                                                       F.lit(0.0)))
-            .drop("by_month", "o_mean"))
+BASELINES = ["mean", "median", "month_profile"]
+
+
+def baseline_levels(history: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per series with all that the three baselines need, from one grouping of the lines:
+    mean and median within the window, and the means by month of year over the whole history."""
+    in_window = F.when(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.col("quantity"))
+    months = [F.avg(F.when(F.month("date") == m, F.col("quantity"))) for m in range(1, 13)]
+    return history.groupBy(*SERIES_KEY).agg(F.avg(in_window).alias("mean"), F.median(in_window).alias("median"),
+                                            F.array(*months).alias("by_month"))
+
+
+def baseline_forecasts(levels: DataFrame, target: DataFrame) -> DataFrame:
+    """``target`` (rows with a series and a date) with a column for each baseline's forecast, 0 where
+    a series has no history."""
+    sold = F.filter("by_month", lambda mean: mean.isNotNull())
+    overall = F.try_divide(F.aggregate(sold, F.lit(0.0), lambda total, mean: total + mean), F.size(sold))
+    profile = clip_lower(F.coalesce(F.try_element_at("by_month", F.month("date")), overall), 0.0)
+    forecasts = {"mean": F.col("mean"), "median": F.col("median"), "month_profile": profile}
+    return (target.join(levels, SERIES_KEY, "left")
+            .withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in forecasts.items()}).drop("by_month"))
+
+
+def backtest_baselines(sales_lines: DataFrame, month: dt.date) -> DataFrame:
+    """Errors of the three baselines on the daily demand of one month, forecast from earlier lines."""
+    history = sales_lines.where(F.col("date") < F.lit(month))
+    recent = sales_lines.where((F.col("date") >= F.lit(month)) & (F.col("date") < F.lit(add_months(month, 1))))
+    actuals = daily_demand(recent, None).withColumnRenamed("quantity", "label")
+    forecasts = baseline_forecasts(baseline_levels(history, *baseline_window(month)), actuals)
+    models = F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction")) for name in BASELINES])
+    return regression_metrics(forecasts.select("label", F.inline(models)), group_by=["model"])
 
 
 def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the mean, median and month-profile baselines on the last history month."""
-    last = history_end(spark, data_dir)
-    target_start = last.replace(day=1)
-    start, end = baseline_window(target_start)
-    all_lines = lines(spark, data_dir, SERIES_LINE_COLUMNS)
-    actuals = daily_demand(filter_window(all_lines, target_start.isoformat(), last.isoformat()), None) \
-        .withColumnRenamed("quantity", "label")
-    history = all_lines.where(F.col("date") < F.lit(target_start.isoformat()).cast("date"))
-    windowed = filter_window(history, start, end)
-    parts = []
-    for stat in ("mean", "median"):
-        lv = series_level(windowed, stat)
-        parts.append(actuals.join(lv, SERIES_KEY, "left")
-                     .select(F.lit(stat).alias("model"), "label",
-                             F.coalesce("level", F.lit(0.0)).alias("prediction")))
-    parts.append(_profile_forecast(history, actuals).select(
-        F.lit("month_profile").alias("model"), "label", "prediction"))
-    scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return regression_metrics(scored, group_by=["model"]).select("model", "rows", "rmse", "r2")
+    month = history_end(spark, data_dir).replace(day=1)
+    return backtest_baselines(lines(spark, data_dir, SERIES_LINE_COLUMNS), month).select("model", "rows", "rmse", "r2")
 
 
 COMPARE_BASELINES_SQL = f"""WITH {LINES_SQL},

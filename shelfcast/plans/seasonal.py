@@ -7,13 +7,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import clip_lower
 from shelfcast.operators import seasonal as seasonal_fit
-from shelfcast.operators.aggregates import distinct_series
 from shelfcast.operators.demand import series_history
 from shelfcast.operators.enrich import restrict_to_series
-from shelfcast.plans.baselines import SERIES_LINE_COLUMNS, forecast_month_profile_rows
+from shelfcast.plans.baselines import SERIES_LINE_COLUMNS, profile_rows, profile_value
 from shelfcast.plans.common import lines, parsed_grid
 from shelfcast.schemas import SERIES_KEY
+from shelfcast.session import output_path
 
 # The fit module needs only NumPy and pandas; shipping it by value means executors do not
 # need this package installed.
@@ -42,16 +43,30 @@ def forecast_seasonal_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecast(history, grid)
 
 
+def daily_sums(sales_lines: DataFrame) -> DataFrame:
+    """Per series and day what both routes add up: quantity, lines with a quantity, and all lines."""
+    return sales_lines.groupBy(*SERIES_KEY, "date").agg(
+        F.sum("quantity").alias("quantity"), F.count("quantity").alias("measured"), F.count(F.lit(1)).alias("lines"))
+
+
 def forecast_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with fewer than 30 lines get the month profile; the others a seasonal fit,
-    falling back to the month profile when the fit fails.  ``method`` names the route."""
-    sales = lines(spark, data_dir, SERIES_LINE_COLUMNS).persist()
+    falling back to the month profile when the fit fails.  ``method`` names the route.
+
+    Lines are read once, into a table of daily sums below the shared folder.
+    """
+    path = output_path(spark, "daily_sums")
+    daily_sums(lines(spark, data_dir, SERIES_LINE_COLUMNS)).write.parquet(path)
+    daily = spark.read.parquet(path)
     grid = parsed_grid(spark, data_dir, with_calendar=False)
-    profile = forecast_month_profile_rows(sales, grid, keep=("row_id", "item_id", "store_id", "date"))
-    counts = distinct_series(sales)
-    routed = profile.join(counts, SERIES_KEY, "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    per_month = daily.groupBy(*SERIES_KEY, F.month("date").alias("month")).agg(
+        F.try_divide(F.sum("quantity"), F.sum("measured")).alias("m_mean"), F.sum("lines").alias("lines"))
+    profile = profile_rows(per_month, F.sum("lines").alias("lines"))
+    routed = (grid.join(profile, SERIES_KEY, "left")
+              .select("row_id", *SERIES_KEY, "date", F.coalesce("lines", F.lit(0)).alias("lines"),
+                      clip_lower(profile_value(F.month("date")), 0.0).alias("quantity")))
     long_rows = routed.where(F.col("lines") >= MIN_LINES).select(*SERIES_KEY, "row_id", "date")
-    fits = seasonal_forecast(series_history(sales), long_rows).withColumnsRenamed(
+    fits = seasonal_forecast(series_history(daily), long_rows).withColumnsRenamed(
         {"quantity": "_seasonal"})
     out = routed.join(fits, "row_id", "left")
     method = (F.when(F.col("lines") < MIN_LINES, "month_profile")

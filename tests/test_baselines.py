@@ -1,6 +1,7 @@
 import pytest
 
 from shelfcast.plans import baselines as b
+from shelfcast.plans import ensemble
 from tests.oracle import assert_same
 
 CASES = [
@@ -16,6 +17,7 @@ CASES = [
     (b.parse_forecast_grid, b.PARSE_FORECAST_GRID_SQL),
     (b.compare_baselines, b.COMPARE_BASELINES_SQL),
     (b.rolling_backtest_baselines, b.ROLLING_BACKTEST_BASELINES_SQL),
+    (ensemble.weighted_ensemble_forecast, ensemble.WEIGHTED_ENSEMBLE_FORECAST_SQL),
 ]
 
 
@@ -29,3 +31,9 @@ def test_finalized_forecast_is_written_in_id_order(spark, data_root):
     out = b.finalize_forecast(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert out["row_id"].is_monotonic_increasing
     assert out["quantity"].notna().all()
+
+
+def test_ensemble_weights_follow_accuracy():
+    assert ensemble.accuracy_weights({"a": 1.0, "b": 2.0, "c": 2.0}) == pytest.approx({"a": 2 / 3, "b": 1 / 6, "c": 1 / 6})
+    assert ensemble.accuracy_weights({"a": 0.0, "b": 0.0, "c": 2.0}) == {"a": 0.5, "b": 0.5, "c": 0.0}
+    assert ensemble.accuracy_weights({"a": None, "b": None}) == {"a": 0.5, "b": 0.5}

@@ -28,6 +28,8 @@ ENTRIES_PER_GROUP = 1 << 20
 RECORD_SIZE = 5                 # of an anchor with the bytes around it, in index entries
 RECORDS_AT_ONCE = 20_000        # anchors whose surroundings are compared at a time
 TEXTS_AT_ONCE = 1_000
+KNOWN_AT_ONCE = 1 << 17         # anchors in a row of those that need no comparison
+WITNESS = -1                    # position of an anchor that only tells others of its hash that they are shared
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +66,24 @@ def _group_of(hashes: np.ndarray, n_groups: int) -> np.ndarray:
     return ((mixed(hashes) >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
 
 
+def _known_shared(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors whose hash several of these documents have, and the first one of each such hash."""
+    order = np.lexsort((doc_ids, hashes))
+    if not len(order):
+        return order, order
+    starts = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
+    ends = np.concatenate([starts[1:], [len(order)]])
+    several = doc_ids[order[starts]] != doc_ids[order[ends - 1]]
+    return order[np.repeat(several, ends - starts)], order[starts[several]]
+
+
 def _anchor_rows(n_groups: int):
-    """Rows of (group, hashes, doc_ids, positions) with many anchors each."""
+    """Rows of (group, hashes, doc_ids, positions) with many anchors each.
+
+    Anchors that documents of one batch share are known to be so: they go to groups below 0, spread
+    evenly, and a single witness of each goes to the group of its hash.  So a passage in a third of
+    all documents adds one anchor a batch to that group, not one a document.
+    """
     def run(batches):
         for batch in batches:
             found = []
@@ -77,17 +95,30 @@ def _anchor_rows(n_groups: int):
             if not found:
                 continue
             hashes, doc_ids, positions = (np.concatenate(part) for part in zip(*found))
+            known, witnesses = _known_shared(hashes, doc_ids)
+            for part in (known[at:at + KNOWN_AT_ONCE] for at in range(0, len(known), KNOWN_AT_ONCE)):
+                spread = -1 - int(mixed(hashes[part[:1]] ^ doc_ids[part[:1]].astype(np.uint64))[0] % np.uint64(n_groups))
+                yield _anchor_message(spread, hashes[part], doc_ids[part], positions[part])
+            rest = np.ones(len(hashes), bool)
+            rest[known] = False
+            hashes = np.concatenate([hashes[rest], hashes[witnesses]])
+            doc_ids = np.concatenate([doc_ids[rest], doc_ids[witnesses]])
+            positions = np.concatenate([positions[rest], np.full(len(witnesses), WITNESS, np.int32)])
             group = _group_of(hashes, n_groups)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
             hashes, doc_ids, positions = hashes[order], doc_ids[order], positions[order]
             for g in np.flatnonzero(np.diff(cuts)):
                 a, b = cuts[g], cuts[g + 1]
-                yield pa.RecordBatch.from_arrays([pa.array([g], pa.int32()), *(pa.array([x[a:b].tobytes()], pa.binary()) for x in (hashes, doc_ids, positions))],
-                                                 names=["group_no", "hashes", "doc_ids", "positions"])
+                yield _anchor_message(g, hashes[a:b], doc_ids[a:b], positions[a:b])
     return run
 
 
+def _anchor_message(group: int, *values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in values)],
+                                      names=["group_no", "hashes", "doc_ids", "positions"])
+
+
 def _shared(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the positions and hashes of its anchors that another document has as well."""
     parts = [[], [], []]
@@ -95,13 +126,10 @@ def _shared(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
         for part, name, kind in zip(parts, ("hashes", "doc_ids", "positions"), (np.uint64, np.int64, np.int32)):
             part += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(batch.schema.get_field_index(name))]
     hashes, doc_ids, positions = map(np.concatenate, parts)
-    order = np.lexsort((doc_ids, hashes))
-    hashes, doc_ids, positions = hashes[order], doc_ids[order], positions[order]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    ends = np.concatenate([starts[1:], [len(hashes)]])
-    several = doc_ids[starts] != doc_ids[ends - 1]
-    kept = np.repeat(several, ends - starts)
-    hashes, doc_ids, positions = hashes[kept], doc_ids[kept], positions[kept]
+    if key[0].as_py() >= 0:
+        kept, _ = _known_shared(hashes, doc_ids)
+        kept = kept[positions[kept] != WITNESS]
+        hashes, doc_ids, positions = hashes[kept], doc_ids[kept], positions[kept]
     order = np.argsort(doc_ids, kind="stable")
     hashes, doc_ids, positions = hashes[order], doc_ids[order], positions[order]
     ids, first = np.unique(doc_ids, return_index=True)

@@ -218,3 +218,14 @@ def test_samples_are_bounded_and_keep_small_labels_whole(spark):
     assert sum(label == "many" for _, label in found) == 50
     assert {text for text, label in found if label == "few"} == {f"text {i}" for i in range(0, 3000, 300)}
     assert labelled_texts(docs, labels.limit(0), 50) == []
+
+
+def test_passage_that_most_documents_share(spark):
+    passage = "every one of these documents quotes this sentence, which is longer than fifty bytes"
+    texts = [f"{i} opens. {passage} {i} ends." if i % 3 else f"{i} has words of its own" for i in range(400)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)      # the passage meets in and across batches
+    try:
+        got = {r.doc_id: r.n_removed for r in repeated_spans.cut_repeated(table(spark, texts)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert all(got[i] >= len(passage) if i % 3 and i > 1 else got[i] == 0 for i in range(400))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfcast.llm.components import written
+from shelfcast.llm.scratch import Scratch
 from shelfcast.llm.text_blocks import blocks, mixed, prefix_hashes, range_hashes
 
 LENGTH = 50
@@ -308,11 +308,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows without an id have none.  Spans of one document may overlap.
     """
     spark = docs.sparkSession
+    scratch = Scratch(spark, "repeated_spans")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = F.octet_length("text").cast("long")
     digests = docs.select("doc_id", size.alias("size"), F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = digests.groupBy("digest", "size").agg(F.min("doc_id").alias("first"))
-    copies = written(digests.where(F.col("size") >= LENGTH).join(firsts, ["digest", "size"]).where("doc_id > first").select("doc_id", "size"), "copies")
+    copies = scratch.write(digests.where(F.col("size") >= LENGTH).join(firsts, ["digest", "size"]).where("doc_id > first").select("doc_id", "size"))
     n_bytes = docs.agg(F.sum(size)).first()[0] or 0
     n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * n_bytes // REACH // ENTRIES_PER_GROUP)
 
@@ -320,16 +321,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .groupBy("group_no").applyInArrow(_shared, "doc_id long, positions binary, hashes binary"))
     shared = (shared.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"), F.collect_list("hashes").alias("hashes"))
               .join(copies.select("doc_id"), "doc_id", "left_anti"))
-    around = written(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
-                     .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(RECORD_SIZE * n_groups), FIELDS), "surroundings")
+    around = scratch.write(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
+                           .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(RECORD_SIZE * n_groups), FIELDS))
     compared = around.where("group_no IS NOT NULL").groupBy("group_no").applyInArrow(_compare, "doc_id long, start long, end long")
-    return (compared.union(around.where("group_no IS NULL").select("doc_id", "start", "end"))
-            .union(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))
+    spans = scratch.write(compared.union(around.where("group_no IS NULL").select("doc_id", "start", "end"))
+                          .union(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))
+    scratch.drop(copies, around)
+    return spans
 
 
 def cut_repeated(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256 (of what is left)."""
-    spans = written(repeated_spans(docs), "spans").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (docs.select("doc_id", "text").mapInArrow(_packed, "doc_id long, size long, packed binary").join(spans, "doc_id", "left")
             .select("doc_id", "size", "packed", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))

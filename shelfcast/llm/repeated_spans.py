@@ -150,7 +150,7 @@ def _surroundings(n_groups: int):
     """Each shared anchor with the bytes around it, many to a row.
 
     Within a thousand texts, of equal surroundings only those in the earliest document go on; the others
-    are repeated for certain, and come back as spans (group null).
+    are repeated for certain, and go on as spans, in groups below 0.
     """
     def run(batches):
         codec = pa.Codec("zstd", 3)
@@ -172,8 +172,7 @@ def _surroundings(n_groups: int):
                     elif seen[name] == doc_id:
                         rows.append((value, doc_id, start, at - start, around))
             if spans:
-                ids, starts, ends = zip(*spans)
-                yield _span_rows(np.array(ids), np.array(starts), np.array(ends))
+                yield _span_message(n_groups, *_merged(*map(np.array, zip(*spans))))
             for g, members in _by_group(rows, n_groups):
                 yield _message(g, members)
     return run
@@ -186,15 +185,22 @@ def _by_group(rows, n_groups: int):
     return groups.items()
 
 
-FIELDS = "group_no int, hashes binary, doc_ids binary, starts binary, befores binary, lengths binary, bytes binary, doc_id long, start long, end long"
+FIELDS = "group_no int, hashes binary, doc_ids binary, starts binary, befores binary, lengths binary, bytes binary"
 NAMES = [field.split()[0] for field in FIELDS.split(", ")]
 
 
 def _message(group: int, rows) -> pa.RecordBatch:
     hashes, ids, starts, before, around = zip(*rows)
     values = [np.array(hashes, np.uint64), np.array(ids, np.int64), np.array(starts, np.int32), np.array(before, np.int32), np.array([len(a) for a in around], np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values), pa.array([b"".join(around)], pa.binary()),
-                                       *(pa.nulls(1, pa.int64()) for _ in range(3))], names=NAMES)
+    return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values), pa.array([b"".join(around)], pa.binary())], names=NAMES)
+
+
+def _span_message(n_groups: int, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Spans that need no comparison, in the columns of records without surroundings."""
+    spread = -1 - int(mixed(ids[:1].astype(np.uint64))[0] % np.uint64(n_groups))
+    nothing = np.zeros(0, np.uint8)
+    values = [nothing, ids.astype(np.int64), starts.astype(np.int32), nothing, (ends - starts).astype(np.int32), nothing]
+    return pa.RecordBatch.from_arrays([pa.array([spread], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=NAMES)
 
 
 def _merged(ids, starts, ends):
@@ -209,12 +215,6 @@ def _merged(ids, starts, ends):
     return ids[first], starts[first], np.maximum.reduceat(ends + number, first) - number[first]
 
 
-def _span_rows(ids, starts, ends) -> pa.RecordBatch:
-    ids, starts, ends = _merged(ids, starts, ends)
-    return pa.RecordBatch.from_arrays([pa.nulls(len(ids), pa.int32()), *(pa.nulls(len(ids), pa.binary()) for _ in range(6)),
-                                       pa.array(ids.astype(np.int64)), pa.array(starts.astype(np.int64)), pa.array(ends.astype(np.int64))], names=NAMES)
-
-
 def repeated(ids, before, lengths, data) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes, as (record, offset in it), whose first ``LENGTH`` bytes an earlier document has too.
 
@@ -259,6 +259,10 @@ def _compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
         for part, name, kind in zip(parts, NAMES[1:7], (np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint8)):
             part += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(batch.schema.get_field_index(name))]
     hashes, ids, starts, before, lengths, data = map(np.concatenate, parts)
+    if key[0].as_py() < 0:
+        begin = starts.astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, begin, begin + lengths)], names=["doc_id", "start", "end"])
+        return
     bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     order = np.argsort(hashes, kind="stable")
     # Anchors are compared with equal ones only, so a part can end wherever the hash changes.
@@ -321,12 +325,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .groupBy("group_no").applyInArrow(_shared, "doc_id long, positions binary, hashes binary"))
     shared = (shared.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"), F.collect_list("hashes").alias("hashes"))
               .join(copies.select("doc_id"), "doc_id", "left_anti"))
-    around = scratch.write(docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
-                           .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(RECORD_SIZE * n_groups), FIELDS))
-    compared = around.where("group_no IS NOT NULL").groupBy("group_no").applyInArrow(_compare, "doc_id long, start long, end long")
-    spans = scratch.write(compared.union(around.where("group_no IS NULL").select("doc_id", "start", "end"))
-                          .union(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))
-    scratch.drop(copies, around)
+    around = (docs.mapInArrow(_packed, "doc_id long, size long, packed binary").join(shared, "doc_id")
+              .select("doc_id", "size", "packed", "positions", "hashes").mapInArrow(_surroundings(RECORD_SIZE * n_groups), FIELDS))
+    compared = around.groupBy("group_no").applyInArrow(_compare, "doc_id long, start long, end long")
+    spans = scratch.write(compared.union(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))
+    scratch.drop(copies)
     return spans
 
 

@@ -29,6 +29,7 @@ PARITY_BITS = 1024          # per document, to rule pairs out without their text
 KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on average
 PARITY_ROWS, PARITY_COLUMNS = 32, 1024      # members whose parity bits are compared at a time
 MEMBERS_PER_GROUP = 1 << 15 # members of meetings that one group of a shuffle holds on average
+MEMBERS_TOGETHER = 1 << 12  # members of a larger meeting are dealt over several tasks
 ENTRIES_AT_ONCE = 1 << 20   # index entries that a task sorts by group
 KEY_BYTES = 5               # of a key within its group; entries that agree by chance are compared and told apart
 HASH_BITS = 50
@@ -132,7 +133,8 @@ def _describe(like: Similarity):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n).cast(pa.int64()), pa.array(np.diff(ranges)), *digests,
                                                   pa.array([row.tobytes() for row in parity], pa.binary()),
                                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
-        parts = np.split(counters, 16)
+        # Only the order of frequencies matters.  Halved, counts of one are zeros, which compress away.
+        parts = np.split(counters >> 1, 16)
         yield pa.RecordBatch.from_arrays([*(pa.nulls(16, pa.int64()) for _ in range(4)), pa.nulls(16, pa.binary()), pa.array(range(16), pa.int32()),
                                           pa.array([p.tobytes() for p in parts], pa.binary())], names=names)
     return run
@@ -281,6 +283,27 @@ def _possible(like: Similarity):
     return run
 
 
+def split_meetings(state: DataFrame, most: int) -> DataFrame:
+    """Meetings that hold several components, those of more than ``most`` members in parts.
+
+    The members outside the largest component are dealt to the rows of a grid, and all members to
+    its columns.  Each cell becomes a meeting, so every two members of different components still
+    meet, and a cell holds half of ``most`` on average, whatever the size of the whole.
+    """
+    sizes = state.groupBy("meeting", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("meeting").agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("largest")).where("members > largest.n")
+
+    def parts(members: str):
+        return F.expr(f"IF(members > {most}, CEIL(4 * ({members}) / {most}), 1L)")
+
+    grid = sizes.select("meeting", F.col("largest.component").alias("joined"), parts("members").alias("columns"), parts("members - largest.n").alias("rows"))
+    down = F.expr("TRANSFORM(SEQUENCE(0L, rows - 1), r -> r * columns + PMOD(XXHASH64(a), columns))")
+    across = F.expr("TRANSFORM(SEQUENCE(0L, columns - 1), c -> PMOD(XXHASH64(a, 'row'), rows) * columns + c)")
+    cells = F.when(F.col("component") == F.col("joined"), down).otherwise(F.array_union(down, across))
+    return (state.join(grid, "meeting").select("meeting", "a", "tried", "component", F.explode(cells).alias("cell"))
+            .select(F.xxhash64("meeting", "cell").alias("meeting"), "a", "tried", "component"))
+
+
 def _next_partners(like: Similarity, most: int):
     """For each member of many meetings, the next partners to compare it with, ``most`` at a time.
 
@@ -412,16 +435,17 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     pairs = pairs.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(_possible(like), "a long, b long")
     links = scratch.write(linked(pairs))
     state = meetings.join(least, "meeting").select("meeting", "a", F.col("b").alias("tried"))
-    n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), state.count() // MEMBERS_PER_GROUP)
     # Each round compares the members that are still apart with more partners.
     tried = None
     for turn in count(1):
         state = state.join(components(links).withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-        state = scratch.write(state)
+        whole = scratch.write(state)
         if tried is not None:
             scratch.drop(tried)
-        apart = state.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("meeting")
-        tried = scratch.write(state.join(apart, "meeting", "left_semi").join(facts, "a").groupBy(F.pmod(F.xxhash64("meeting"), F.lit(n_groups)))
+        state = scratch.write(split_meetings(whole, MEMBERS_TOGETHER))
+        scratch.drop(whole)
+        n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), state.count() // MEMBERS_PER_GROUP)
+        tried = scratch.write(state.join(facts, "a").groupBy(F.pmod(F.xxhash64("meeting"), F.lit(n_groups)))
                               .applyInArrow(_next_partners(like, 16 ** turn), "meeting long, a long, tried long, partners array<long>, unfinished boolean"))
         scratch.drop(state)
         pairs = tried.select("a", F.explode("partners").alias("b")).distinct()

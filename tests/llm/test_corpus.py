@@ -33,7 +33,9 @@ def table(spark, texts):
 ODD = [None, "", " ", "a", "é\n ß", "  two  gaps ", "x" * 5000]
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("together", [near_duplicates.MEMBERS_TOGETHER, 4])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, together):
+    monkeypatch.setattr(near_duplicates, "MEMBERS_TOGETHER", together)
     base = prose(200, 1).split()
     near = [" ".join(base[:i] + ["zz"] + base[i + 1:]) for i in range(0, 200, 9)]
     texts = ODD + [prose(200, 1)] * 3 + near + [prose(n, n) for n in range(1, 60)] + [prose(8, 5), prose(8, 5) + " more"] + ["one two three"] * 2
@@ -51,6 +53,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_split_meetings_lose_no_pair(spark):
+    # Meeting 1 has 300 members, 40 of them outside its largest component; 2 is small, 3 is one component.
+    rows = [(1, a, 0, a % 20 if a < 40 else 7) for a in range(300)] + [(2, a, 0, a) for a in range(5)] + [(3, a, 0, 0) for a in range(50)]
+    state = spark.createDataFrame(rows, "meeting long, a long, tried long, component long")
+    cells = {}
+    for row in near_duplicates.split_meetings(state, 64).collect():
+        cells.setdefault(row.meeting, []).append((row.a, row.component))
+    assert max(map(len, cells.values())) <= 64
+    met = {(a, b) for members in cells.values() for a, x in members for b, y in members if a < b and x != y}
+    apart = {(a, b) for m, a, _, x in rows for n, b, _, y in rows if m == n and a < b and x != y}
+    assert met == apart
+
+
 def test_large_group_of_copies_with_one_far_member(spark):
     # Made-up texts: a base of 40 words, forty versions with one other last word, and one text
     # that shares its first 30 words only, so it meets them all and is linked with none.

@@ -29,6 +29,7 @@ PARITY_BITS = 1024          # per document, to rule pairs out without their text
 KEYS_PER_GROUP = 1 << 20    # index entries that one group of a shuffle holds on average
 PARITY_ROWS, PARITY_COLUMNS = 32, 1024      # members whose parity bits are compared at a time
 MEMBERS_PER_GROUP = 1 << 15 # members of meetings that one group of a shuffle holds on average
+CROWD = 1 << 20             # an entry whose shingles all occur so much more often than usual is dealt over all groups
 MEMBERS_TOGETHER = 1 << 12  # members of a larger meeting are dealt over several tasks
 ENTRIES_AT_ONCE = 1 << 20   # index entries that a task sorts by group
 KEY_BYTES = 5               # of a key within its group; entries that agree by chance are compared and told apart
@@ -148,8 +149,11 @@ def _add_counters(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.astype(np.int32).tobytes()], pa.binary())], names=["part", "counts"])
 
 
-def index_entries(hashes: np.ndarray, ranges: np.ndarray, chosen: np.ndarray, band: Band, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of the ``chosen`` texts in one band, and the text each belongs to."""
+def index_entries(hashes: np.ndarray, ranges: np.ndarray, chosen: np.ndarray, band: Band, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of the ``chosen`` texts in one band, the text each belongs to, and how frequent it can be.
+
+    An entry is at most as frequent as its rarest shingle; one without shingles has no such bound.
+    """
     sizes = np.diff(ranges)[chosen]
     owner = np.repeat(np.arange(len(chosen)), sizes)
     at = np.repeat(ranges[:-1][chosen] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
@@ -163,18 +167,22 @@ def index_entries(hashes: np.ndarray, ranges: np.ndarray, chosen: np.ndarray, ba
     content = total[bounds[1:]] - total[bounds[:-1]]
     salt = mixed(np.arange(n, dtype=np.uint64) % np.uint64(band.segments) + np.uint64(band.low << 32))
     keys, texts = mixed(content + salt), np.repeat(np.arange(len(chosen)), band.segments)
+    often = frequency[(h >> np.uint64(HASH_BITS - SKETCH_BITS)).astype(np.int64)]
+    full = np.flatnonzero(bounds[1:] > bounds[:-1])
+    seen = np.full(n, 2**31 - 1, np.int64)
+    seen[full] = np.minimum.reduceat(often, bounds[full])
     if band.neighbours:
+        # Without its only rarest shingle, a set is as frequent as the next one.
+        rarest = often == seen[place]
+        second = np.minimum.reduceat(np.where(rarest, 2**31 - 1, often), bounds[full])[np.searchsorted(full, place)]
+        alone = rarest & (np.bincount(place[rarest], minlength=n)[place] == 1)
         keys = np.concatenate([keys, mixed(content[place] - value + salt[place])])
-        return keys, chosen[np.concatenate([texts, owner])]
+        return keys, chosen[np.concatenate([texts, owner])], np.concatenate([seen, np.where(alone, second, seen[place])])
     if band.dropped:
-        # A segment is as frequent as its rarest shingle; an empty one is the most frequent.
-        seen = np.full(n, 2**31 - 1, np.int64)
-        full = np.flatnonzero(bounds[1:] > bounds[:-1])
-        seen[full] = np.minimum.reduceat(frequency[(h >> np.uint64(HASH_BITS - SKETCH_BITS)).astype(np.int64)], bounds[full])
         order = np.argsort(seen.reshape(-1, band.segments), axis=1, kind="stable")[:, :band.segments - band.dropped]
         kept = (order + np.arange(len(chosen))[:, None] * band.segments).ravel()
-        keys, texts = keys[kept], texts[kept]
-    return keys, chosen[texts]
+        keys, texts, seen = keys[kept], texts[kept], seen[kept]
+    return keys, chosen[texts], seen
 
 
 def _to_planes(values: np.ndarray, width: int = 8) -> bytes:
@@ -192,24 +200,34 @@ def _from_planes(data: pa.Scalar, width: int = 8) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
-def _by_group(keys: np.ndarray, ids: np.ndarray, n_groups: int) -> Iterator[pa.RecordBatch]:
-    """Index entries as one row (group, keys, doc_ids) for each group that has any."""
-    group = ((keys >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
+def _by_group(keys: np.ndarray, ids: np.ndarray, crowded: np.ndarray, n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Index entries as rows (group, crowded, keys, doc_ids) with all that a group has of either kind.
+
+    The key chooses the group; for crowded entries, the document does.
+    """
+    for kind in (False, True):
+        of_kind = crowded == kind
+        chooser = mixed(ids[of_kind].astype(np.uint64)) if kind else keys[of_kind]
+        yield from _grouped(chooser, keys[of_kind], ids[of_kind], kind, n_groups)
+
+
+def _grouped(chooser: np.ndarray, keys: np.ndarray, ids: np.ndarray, crowded: bool, n_groups: int) -> Iterator[pa.RecordBatch]:
+    group = ((chooser >> np.uint64(40)) * np.uint64(n_groups) >> np.uint64(24)).astype(np.int32)
     order = np.argsort(group, kind="stable")
     cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
     keys, ids = keys[order], ids[order]
     for at in np.flatnonzero(np.diff(cuts)):
         a, b = cuts[at], cuts[at + 1]
-        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([_to_planes(keys[a:b], KEY_BYTES)], pa.binary()),
-                                          pa.array([_to_planes(ids[a:b])], pa.binary())], names=["group_no", "keys", "doc_ids"])
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([crowded]), pa.array([_to_planes(keys[a:b], KEY_BYTES)], pa.binary()),
+                                          pa.array([_to_planes(ids[a:b])], pa.binary())], names=["group_no", "crowded", "keys", "doc_ids"])
 
 
-def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_groups: int):
-    """Index entries by group: rows of (group, keys, doc_ids) with many entries each."""
+def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_groups: int, crowd: int):
+    """Index entries by group: rows of (group, crowded, keys, doc_ids) with many entries each."""
     def run(batches):
         seen: set[int] = set()      # sets met in this task: further copies have the same entries
         for batch in batches:
-            keys, ids = [], []
+            keys, ids, crowded = [], [], []
             doc_ids = batch.column(0).cast(pa.int64())
             for first, data, offsets in blocks(batch.column(1)):
                 hashes, ranges = shingle_sets(data, offsets, like.words)
@@ -226,14 +244,15 @@ def _index(like: Similarity, frequency: np.ndarray, all_bands: list[Band], n_gro
                     # A set meets sets of its own band, and smaller ones down to the least share.
                     meets = fresh & (sizes >= band.low) & (sizes * like.part <= band.high * like.whole)
                     if meets.any():
-                        k, text = index_entries(hashes, ranges, np.flatnonzero(meets), band, frequency)
+                        k, text, seen_at_most = index_entries(hashes, ranges, np.flatnonzero(meets), band, frequency)
                         keys.append(k)
                         ids.append(own[text])
+                        crowded.append(seen_at_most >= crowd)
                 if sum(map(len, keys)) >= ENTRIES_AT_ONCE:
-                    yield from _by_group(np.concatenate(keys), np.concatenate(ids), n_groups)
-                    keys, ids = [], []
+                    yield from _by_group(np.concatenate(keys), np.concatenate(ids), np.concatenate(crowded), n_groups)
+                    keys, ids, crowded = [], [], []
             if keys:
-                yield from _by_group(np.concatenate(keys), np.concatenate(ids), n_groups)
+                yield from _by_group(np.concatenate(keys), np.concatenate(ids), np.concatenate(crowded), n_groups)
     return run
 
 
@@ -241,10 +260,20 @@ def _meetings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     """Documents that meet under an entry, as rows (meeting, a).
 
     A meeting is named by its members, so that many entries with the same ones are one meeting.
+    Members of a crowded entry are in several groups and pass one by one; its key is the name.
     """
-    columns = [(batch.column(batch.schema.get_field_index("keys")), batch.column(batch.schema.get_field_index("doc_ids"))) for batch in batches]
-    keys = np.concatenate([_from_planes(v, KEY_BYTES) for c, _ in columns for v in c])
-    ids = np.concatenate([_from_planes(v) for _, c in columns for v in c])
+    kept = []
+    for batch in batches:
+        crowded, keys, ids = (batch.column(batch.schema.get_field_index(c)) for c in ("crowded", "keys", "doc_ids"))
+        for of_crowd, k, i in zip(crowded.to_pylist(), keys, ids):
+            k, i = _from_planes(k, KEY_BYTES), _from_planes(i)
+            if of_crowd:
+                yield pa.RecordBatch.from_arrays([pa.array(mixed(k.view(np.uint64)).view(np.int64)), pa.array(i)], names=["meeting", "a"])
+            else:
+                kept.append((k, i))
+    if not kept:
+        return
+    keys, ids = (np.concatenate(part) for part in zip(*kept))
     order = np.argsort(keys, kind="stable")
     keys, ids = keys[order], ids[order]
     bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
@@ -403,7 +432,8 @@ def group_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> D
     total, largest = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     n_groups = min(1 << 20, max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // KEYS_PER_GROUP))
 
-    met = scratch.write(docs.mapInArrow(_index(like, frequency, bands(largest or 0, like), n_groups), "group_no int, keys binary, doc_ids binary")
+    crowd = int(np.median(frequency)) + CROWD // 2          # frequencies are halved
+    met = scratch.write(docs.mapInArrow(_index(like, frequency, bands(largest or 0, like), n_groups, crowd), "group_no int, crowded boolean, keys binary, doc_ids binary")
                   .groupBy("group_no").applyInArrow(_meetings, "meeting long, a long").distinct())
 
     # Copies of one set are linked as they are; from here on the first of them stands for all.

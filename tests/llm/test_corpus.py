@@ -33,8 +33,9 @@ def table(spark, texts):
 ODD = [None, "", " ", "a", "é\n ß", "  two  gaps ", "x" * 5000]
 
 
-@pytest.mark.parametrize("together", [near_duplicates.MEMBERS_TOGETHER, 4])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, together):
+@pytest.mark.parametrize("together, crowd", [(near_duplicates.MEMBERS_TOGETHER, near_duplicates.CROWD), (4, 4)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, together, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     monkeypatch.setattr(near_duplicates, "MEMBERS_TOGETHER", together)
     base = prose(200, 1).split()
     near = [" ".join(base[:i] + ["zz"] + base[i + 1:]) for i in range(0, 200, 9)]

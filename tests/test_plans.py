@@ -50,5 +50,5 @@ def test_window_and_columns_reach_the_scan(spark, small_dir):
 
 def test_daily_demand_shuffles_twice(spark, small_dir):
     plan = formatted_plan(demand.daily_demand_table(spark, small_dir))
-    assert plan.count("Exchange (") + plan.count("Exchange hashpartitioning") >= 2
+    assert plan.count("Exchange (") == 2
     assert "HashAggregate" in plan and "partial_" in plan

@@ -56,8 +56,12 @@ def current_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_upsert(spark: SparkSession, sources: dict[str, tuple[str, str | None]], table_path: str,
-                 checkpoint: str, files_per_batch: int | None = 1):
-    """Start the query; ``sources`` maps a sales table name to (folder, file glob)."""
+                 checkpoint: str, files_per_batch: int | None = None):
+    """Start the query; ``sources`` maps a sales table name to (folder, file glob).
+
+    All files that wait are one batch, so a day whose lines are spread over many files is
+    computed once and not again for each file; ``files_per_batch`` sets smaller batches.
+    """
     streams = [sales_stream(spark, folder, name, glob, files_per_batch)
                for name, (folder, glob) in sources.items()]
     lines = streams[0]

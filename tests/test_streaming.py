@@ -96,3 +96,11 @@ def test_a_late_line_rewrites_only_its_own_day(spark, small_dir, tmp_path):
     write(lines.where(F.col("date") == F.lit(second)).limit(1).withColumn("row_idx", F.lit(-1).cast("long")), 1)
     after = files()
     assert after[first] == before[first] and after[second] != before[second]
+
+
+def test_waiting_files_are_merged_in_one_batch(spark, small_dir, tmp_path):
+    source = str(tmp_path / "store_sales")
+    _write_chunks(spark.read.parquet(f"{small_dir}/store_sales.parquet"), source, "item_id", 3)
+    query = demand_upsert.start_upsert(spark, {"store_sales": (source, None)}, str(tmp_path / "daily"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1

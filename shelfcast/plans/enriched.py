@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_features
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.enrich import enrich_catalog, enrich_stores
-from shelfcast.operators.models import LABEL, decision_tree, fit_on_categories, score
+from shelfcast.operators.models import LABEL, score
+from shelfcast.operators.one_split import fit_one_split
 from shelfcast.operators.splits import train_val_test_split
 from shelfcast.plans.common import catalog_first, lines, parsed_grid
 from shelfcast.schemas import DAY_KEY
@@ -35,6 +36,6 @@ def enriched_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                          "mean")
     rows = train_val_test_split(daily, DAY_KEY, (0.6, 0.2, 0.2), seed=1)
     train = _enriched(spark, data_dir, rows.where(F.col("split") == "train")).withColumnRenamed("quantity", LABEL)
-    model = fit_on_categories(decision_tree(1), train, ENRICHED_FEATURES)
+    model = fit_one_split(train, ENRICHED_FEATURES, LABEL)
     grid = _enriched(spark, data_dir, parsed_grid(spark, data_dir, with_calendar=False))
     return score(model, grid)

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -52,3 +53,10 @@ def test_daily_demand_shuffles_twice(spark, small_dir):
     plan = formatted_plan(demand.daily_demand_table(spark, small_dir))
     assert plan.count("Exchange (") == 2
     assert "HashAggregate" in plan and "partial_" in plan
+
+
+def test_price_levels_group_prices_of_classes_not_of_items(spark, small_dir):
+    """Rows are copied once per level, so they must be few by then."""
+    plan = formatted_plan(prices.median_price_levels_table(spark, small_dir))
+    keys = [re.findall(r"(\w+)#", line) for line in plan.splitlines() if line.startswith("Keys [")]
+    assert ["dept_name", "class_name", "price_base"] in keys

@@ -7,8 +7,11 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
@@ -245,3 +248,21 @@ def test_passage_that_most_documents_share(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert all(got[i] >= len(passage) if i % 3 and i > 1 else got[i] == 0 for i in range(400))
+
+
+def test_pieces_are_encoded_in_small_parts(spark, monkeypatch):
+    """A task that holds 8 MB of texts never works on more than about 1 MB of them at once."""
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    sizes = []
+
+    def encode(texts):
+        sizes.append(pc.sum(pc.binary_length(texts)).as_py())
+        return np.zeros(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
+
+    stand_in = SimpleNamespace(encode=encode, decode=lambda ids: "", cache=SimpleNamespace(forget=lambda: None))
+    monkeypatch.setattr(piece_codec, "codec", lambda path: stand_in)
+    batch = pa.record_batch({"doc_id": pa.array(range(800), pa.int64()), "text": ["word " * 2000] * 800})
+    parts = list(piece_codec.encode_pieces(docs, "any")([batch]))
+    assert sum(part.num_rows for part in parts) == 800 and sum(sizes) == 8_000_000
+    assert max(sizes) <= 1.1 * 2 ** 20

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -206,6 +207,16 @@ def test_classifiers_on_held_out_texts(spark):
     assert np.mean([r.quality_label for r in rows[7:27]]) > 0.9 > 0.1 > np.mean([r.quality_label for r in rows[27:]])
 
 
+def test_language_training_holds_no_full_row_of_hashes_for_every_text():
+    texts = [(f"{word} {i} {word}", word) for i in range(1000) for word in ("left", "right")]
+    tracemalloc.start()
+    model = language_id.train(texts, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.languages == ["left", "right"]
+    assert peak < len(texts) * language_id.BUCKETS * 4 / 2
+
+
 def test_token_files_hold_the_tokenizer_s_ids(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

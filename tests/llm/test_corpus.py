@@ -18,6 +18,7 @@ import pytest
 from shelfcast.llm import (benchmark_overlap, language_id, near_duplicates, nearest_neighbours, personal_data, piece_codec,
                            quality_classifier, repeated_spans, secret_scan, token_files)
 from shelfcast.llm.samples import labelled_texts
+from shelfcast.llm.word_cache import WordCache
 from shelfcast.session import output_path
 
 SCHEMA = "doc_id long, text string, lang string, found string"      # "found" clashes with nothing by design
@@ -277,3 +278,11 @@ def test_pieces_are_encoded_in_small_parts(spark, monkeypatch):
     parts = list(piece_codec.encode_pieces(docs, "any")([batch]))
     assert sum(part.num_rows for part in parts) == 800 and sum(sizes) == 8_000_000
     assert max(sizes) <= 1.1 * 2 ** 20
+
+
+def test_word_cache_joins_the_ids_of_words_in_parts_of_a_column():
+    cache = WordCache(lambda words: [np.array([ord(c) for c in word], "<u4").tobytes() for word in words])
+    texts = pa.array([["x"], ["ab", "", "c"], [], ["c", "ab"]], pa.list_(pa.string()))
+    for part, want in ((texts, ["x", "abc", "", "cab"]), (texts.slice(1), ["abc", "", "cab"]), (texts.slice(2, 1), [""]), (texts.slice(4), [])):
+        ids, bounds = cache.encode(part)
+        assert ["".join(map(chr, ids[a:b])) for a, b in zip(bounds[:-1], bounds[1:])] == want
